@@ -43,9 +43,9 @@ def _unicode_space_chars() -> str:
 
 
 _DIGITS_FROM, _DIGITS_TO = _unicode_digit_map()
-_SPACES = _unicode_space_chars()
-_TRANSLATE_FROM = _DIGITS_FROM + _SPACES
-_TRANSLATE_TO = _DIGITS_TO + " " * len(_SPACES)
+SPACE_CHARS = _unicode_space_chars()
+_TRANSLATE_FROM = _DIGITS_FROM + SPACE_CHARS
+_TRANSLATE_TO = _DIGITS_TO + " " * len(SPACE_CHARS)
 
 _D = r"[0-9]+(?:_[0-9]+)*"
 INT_PATTERN = rf"^ *[+-]?{_D} *$"
