@@ -1,0 +1,58 @@
+"""SQL statements of the results of queries over raw delivery lines.
+
+They run over ``trip_lines`` (and ``landing_files``) registered under their
+names, and state independently what the file-based jobs return when the
+delivered files are rebuilt from those tables.
+"""
+
+from __future__ import annotations
+
+from farebox.functions.casts import SPACE_CHARS
+from farebox.operators.loading import REJECT_REASON
+from farebox.plans.line_audits import DATA_LINES_SQL, N_FIELDS_SQL
+from farebox.schema import EXPECTED_HEADER, N_TRIP_FIELDS
+
+# Every line of every file, its line break removed.
+SCAN_LINES_SQL = "SELECT file_path, regexp_replace(line, '\\r$', '') AS line FROM trip_lines"
+
+# Every line except the first of each file.
+SKIP_HEADER_SQL = SCAN_LINES_SQL + " WHERE line_no > 1"
+
+# Files whose first line is not the expected header.
+HEADER_MISMATCH_FILES_SQL = f"""
+SELECT file_path, regexp_replace(line, '\\r$', '') AS header FROM trip_lines
+WHERE line_no = 1 AND regexp_replace(line, '\\r$', '') <> '{EXPECTED_HEADER}'"""
+
+# Kept and rejected data lines.
+ROW_COUNTS_SQL = f"""WITH {DATA_LINES_SQL}
+SELECT count(*) FILTER (WHERE n_fields >= {N_TRIP_FIELDS}) AS good_rows,
+       count(*) FILTER (WHERE n_fields < {N_TRIP_FIELDS}) AS bad_rows
+FROM data_lines"""
+
+# Kept and rejected data lines per file, header-only files included.
+FILE_LOAD_SUMMARY_SQL = f"""
+SELECT file_path,
+       count(*) FILTER (WHERE line_no > 1 AND n >= {N_TRIP_FIELDS}) AS good_rows,
+       count(*) FILTER (WHERE line_no > 1 AND n < {N_TRIP_FIELDS}) AS bad_rows
+FROM (SELECT file_path, line_no, {N_FIELDS_SQL} AS n
+      FROM (SELECT file_path, line_no, regexp_replace(line, '\\r$', '') AS l FROM trip_lines))
+GROUP BY file_path"""
+
+# Rejected data lines with their field count and reason.
+QUARANTINE_REJECTS_SQL = f"""WITH {DATA_LINES_SQL}
+SELECT file_path, line, CAST(n_fields AS BIGINT) AS n_fields, '{REJECT_REASON}' AS reason
+FROM data_lines WHERE n_fields < {N_TRIP_FIELDS}"""
+
+# Each data-line text once.
+STREAM_DEDUPE_LINES_SQL = (
+    "SELECT DISTINCT regexp_replace(line, '\\r$', '') AS line FROM trip_lines WHERE line_no > 1"
+)
+
+_BLANK_RE2 = "[ " + "".join(f"\\x{{{ord(c):x}}}" for c in SPACE_CHARS) + "]*"
+
+# Non-blank data-line texts that occur more than once.
+REPEATED_LINE_AUDIT_SQL = f"""
+SELECT line, count(*) AS copies, count(DISTINCT file_path) AS files
+FROM (SELECT file_path, regexp_replace(line, '\\r$', '') AS line FROM trip_lines WHERE line_no > 1)
+WHERE NOT regexp_full_match(line, '{_BLANK_RE2}')
+GROUP BY line HAVING count(*) >= 2"""

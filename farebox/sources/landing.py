@@ -23,6 +23,7 @@ from urllib.parse import urlparse
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox._udf import ship_by_value
 from farebox.functions.fields import strip_cr
@@ -33,7 +34,7 @@ ship_by_value(__name__)
 DEFAULT_PATTERN = "*.csv*"
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _starts_file(first_split_paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
     previous = None
     for paths in first_split_paths:
