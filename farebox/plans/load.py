@@ -30,7 +30,6 @@ from farebox.operators.loading import (
     line_counts,
     project_trips,
     quarantine,
-    with_fields,
 )
 from farebox.schema import EXPECTED_HEADER
 from farebox.sinks.writers import append_table, record_tap, write_parquet, write_table
@@ -60,18 +59,18 @@ def list_landing_files(spark: SparkSession, root: str, pattern: str = DEFAULT_PA
 def landing_lines(
     spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, files: list[str] | None = None
 ) -> DataFrame:
-    """``file_path, line, is_first`` for every line of the landing folder."""
+    """``file_path, line, is_first, fields, n_fields`` for every line of the landing folder."""
     reader = spark.read.format("text").option("lineSep", "\n")
     if files:
         raw = reader.load(files)
     else:
         raw = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
-    return flag_first_lines(raw, root)
+    return flag_first_lines(raw, root, with_fields=True)
 
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines (each file's first line dropped) with ``fields`` and ``n_fields``."""
-    return with_fields(lines.where(~F.col("is_first")).select("file_path", "line"))
+    return lines.where(~F.col("is_first")).select("file_path", "line", "fields", "n_fields")
 
 
 def load_trips(
@@ -152,7 +151,7 @@ def row_counts(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -
 
 def file_load_summary(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Per delivered file, lines kept and rejected after its header; header-only files give zeros."""
-    split = with_fields(landing_lines(spark, root, pattern))
+    split = landing_lines(spark, root, pattern)
     data = ~F.col("is_first")
     return split.groupBy("file_path").agg(
         F.count_if(data & is_kept()).cast("bigint").alias("good_rows"),

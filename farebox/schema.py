@@ -36,6 +36,11 @@ TRIP_SCHEMA = T.StructType([T.StructField(name, dtype, True) for name, dtype in
 TRIP_COLUMNS: list[str] = [name for name, _ in TRIP_FIELDS]
 N_TRIP_FIELDS = len(TRIP_FIELDS)
 
+# The trip columns plus the month partition key of a month-partitioned copy.
+MONTH_PARTITIONED_SCHEMA = T.StructType(
+    [*TRIP_SCHEMA.fields, T.StructField("pickup_month", T.StringType(), True)]
+)
+
 # The header line a well-formed delivery starts with.
 EXPECTED_HEADER = ",".join(TRIP_COLUMNS)
 

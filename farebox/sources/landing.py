@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox._udf import ship_by_value
-from farebox.functions.fields import strip_cr
+from farebox.functions.fields import split_csv_fields, strip_cr
 
 ship_by_value(__name__)
 
@@ -70,15 +70,25 @@ def _text_scan(spark: SparkSession, root: str, pattern: str, streaming: bool = F
     )
 
 
-def flag_first_lines(raw: DataFrame, root: str) -> DataFrame:
-    """``file_path, line, is_first`` from a text scan with ``_metadata`` available."""
+def flag_first_lines(raw: DataFrame, root: str, with_fields: bool = False) -> DataFrame:
+    """``file_path, line, is_first`` from a text scan with ``_metadata`` available.
+
+    With ``with_fields`` the split line (``fields``, ``n_fields``) is computed in
+    the same projection as the flag. Filters on the field count then stay above
+    it, so each line is split exactly once.
+    """
     meta = F.col("_metadata")
     first_split_path = F.when(meta["file_block_start"] == 0, meta["file_path"])
-    return raw.select(
+    line = strip_cr(F.col("value"))
+    cols = [
         relative_path(meta["file_path"], root).alias("file_path"),
-        strip_cr(F.col("value")).alias("line"),
+        line.alias("line"),
         _starts_file_flag(first_split_path).alias("is_first"),
-    )
+    ]
+    if with_fields:
+        fields = split_csv_fields(line)
+        cols += [fields.alias("fields"), F.size(fields).cast("bigint").alias("n_fields")]
+    return raw.select(*cols)
 
 
 def scan_lines(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -95,10 +105,14 @@ def scan_lines(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -
 
 
 def scan_lines_flagged(
-    spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, streaming: bool = False
+    spark: SparkSession,
+    root: str,
+    pattern: str = DEFAULT_PATTERN,
+    streaming: bool = False,
+    with_fields: bool = False,
 ) -> DataFrame:
     """Every line below ``root`` with ``is_first`` marking each file's first line."""
-    return flag_first_lines(_text_scan(spark, root, pattern, streaming), root)
+    return flag_first_lines(_text_scan(spark, root, pattern, streaming), root, with_fields)
 
 
 def skip_header(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
