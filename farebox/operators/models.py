@@ -157,31 +157,61 @@ def _bands(trips: DataFrame) -> DataFrame:
     )
 
 
-def fare_anomalies(trips: DataFrame) -> DataFrame:
+MIN_PEERS = 30
+
+
+def fare_anomalies(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     """Every trip with ``expected_fare`` (the median fare of its peers), ``peers`` and ``anomaly_score``.
 
-    Peers share the rate code, the distance band and the duration band. The
+    Peers share the rate code, the distance band and the duration band; when
+    that group has fewer than ``min_peers`` trips, the trip is compared with
+    its rate code and distance band, and then with its rate code alone. The
     score is the distance from the peer median in units of the peer spread
     (interquartile range scaled to a standard deviation, at least 50 cents).
-    Peer statistics come from one pass of mergeable quantile summaries per
-    group, joined back to the trips; the group table is bounded by the band
-    limits. A trip without a finite fare, distance or duration has no score.
+
+    All three levels come from one rollup of mergeable quantile summaries; the
+    per-group table is bounded by the band limits and joined back to the trips.
+    A trip without a finite fare, distance or duration has no score.
     """
     banded = _bands(trips)
     keys = ["RatecodeID", "distance_band", "duration_band"]
     known = F.col("fare").isNotNull() & F.col("distance_band").isNotNull() & F.col("duration_band").isNotNull()
-    peers = banded.where(known).groupBy(*keys).agg(
-        F.percentile_approx("fare", [0.25, 0.5, 0.75], 1000).alias("q"), F.count(F.lit(1)).alias("peers")
-    ).select(
-        *keys,
-        "peers",
-        F.col("q")[1].alias("expected_fare"),
-        F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.5)).alias("spread"),
+    stats = (
+        banded.where(known)
+        .rollup(*keys)
+        .agg(
+            F.grouping_id().alias("level"),
+            F.percentile_approx("fare", [0.25, 0.5, 0.75], 1000).alias("q"),
+            F.count(F.lit(1)).alias("peers"),
+        )
+        .select(
+            *keys,
+            "level",
+            "peers",
+            F.col("q")[1].alias("expected_fare"),
+            F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.5)).alias("spread"),
+        )
     )
-    scored = banded.join(peers, keys, "left")
+    # grouping_id: 0 = all three keys, 1 = without duration band, 3 = rate code only.
+    scored = banded
+    for level, used in ((0, keys), (1, keys[:2]), (3, keys[:1])):
+        level_stats = stats.where(F.col("level") == level).select(
+            *used,
+            *[F.col(c).alias(f"{c}_{level}") for c in ("peers", "expected_fare", "spread")],
+        )
+        scored = scored.join(level_stats, used, "left")
+
+    def pick(name: str):
+        return (
+            F.when(F.col("peers_0") >= min_peers, F.col(f"{name}_0"))
+            .when(F.col("peers_1") >= min_peers, F.col(f"{name}_1"))
+            .otherwise(F.col(f"{name}_3"))
+        )
+
+    expected, spread = pick("expected_fare"), pick("spread")
     return scored.select(
         *trips.columns,
-        "expected_fare",
-        "peers",
-        F.when(known, F.abs(F.col("fare") - F.col("expected_fare")) / F.col("spread")).alias("anomaly_score"),
+        expected.alias("expected_fare"),
+        pick("peers").alias("peers"),
+        F.when(known, F.abs(F.col("fare") - expected) / spread).alias("anomaly_score"),
     )

@@ -31,7 +31,7 @@ from farebox.operators.loading import (
     project_trips,
     quarantine,
 )
-from farebox.schema import EXPECTED_HEADER
+from farebox.schema import EXPECTED_HEADER, TRIP_SCHEMA
 from farebox.sinks.writers import append_table, record_tap, write_parquet, write_table
 from farebox.sources.landing import DEFAULT_PATTERN, flag_first_lines
 
@@ -99,7 +99,7 @@ def load_trips(
     stats = counts.get
     if rejects_table is not None:
         write_table(quarantine(split), rejects_table, rejects_path)
-    written = spark.read.parquet(parquet_dir)
+    written = spark.read.schema(TRIP_SCHEMA).parquet(parquet_dir)
     if tap_dir is not None:
         record_tap(written, tap_dir)
     append_table(written, table, table_path)

@@ -181,3 +181,45 @@ def test_plan_of_load_has_no_shuffle(spark, folder):
     split = load.split_data_lines(load.landing_lines(spark, root))
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_scheduled_runs_append_everything(spark, folder, scratch_dir):
+    root, files = folder
+    good, _ = _expected(files)
+    out = os.path.join(scratch_dir, f"sched-{uuid.uuid4().hex[:8]}")
+    table = f"sched_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        load.scheduled_daily_load(spark, root, out + "/parquet", table, table_path=out + "/table")
+    _write(root, "landing/late.csv", [EXPECTED_HEADER, BASE])
+    load.scheduled_daily_load(spark, root, out + "/parquet", table, table_path=out + "/table")
+    assert spark.table(table).count() == 3 * len(good) + 1
+    assert spark.read.parquet(out + "/parquet").count() == len(good) + 1
+
+
+def test_retry_reruns_once_after_failure():
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("first attempt fails")
+        return load.LoadReport(1, 2, 3)
+
+    assert load.run_with_retry(flaky, retries=1, delay_seconds=0) == load.LoadReport(1, 2, 3)
+    assert len(calls) == 2
+    with pytest.raises(RuntimeError):
+        load.run_with_retry(lambda: (_ for _ in ()).throw(RuntimeError("always")), retries=1, delay_seconds=0)
+
+
+def test_detected_schema_applies(spark):
+    from farebox.operators.quality import apply_schema, detect_schema
+
+    # Made-up rows: one time column that always parses, one that does not.
+    df = spark.createDataFrame(
+        [("2016-01-01 10:00:00", "x", 1), ("", "2016-01-01 10:00:00", 2), (None, "y", 3)],
+        "a string, b string, n bigint",
+    )
+    detected = dict(detect_schema(df).collect())
+    assert detected == {"a": "timestamp_ntz", "b": "string", "n": "bigint"}
+    typed = apply_schema(df, detected)
+    assert dict(typed.dtypes) == {"a": "timestamp_ntz", "b": "string", "n": "bigint"}
