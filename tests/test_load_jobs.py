@@ -223,3 +223,19 @@ def test_detected_schema_applies(spark):
     assert detected == {"a": "timestamp_ntz", "b": "string", "n": "bigint"}
     typed = apply_schema(df, detected)
     assert dict(typed.dtypes) == {"a": "timestamp_ntz", "b": "string", "n": "bigint"}
+
+
+def test_append_with_detected_types(spark, scratch_dir):
+    from farebox.sinks.writers import append_table
+    from farebox.schema import TRIP_SCHEMA
+
+    first = spark.createDataFrame([tuple(brute.typed(brute.split(BASE)))], TRIP_SCHEMA)
+    later = spark.createDataFrame([tuple(brute.typed(brute.split(_with(1, "not-a-date"))))], TRIP_SCHEMA)
+    name = f"typed_{uuid.uuid4().hex[:8]}"
+    path = os.path.join(scratch_dir, name)
+    append_table(first, name, path, detect_types=True)
+    append_table(later, name, path, detect_types=True)
+    table = spark.table(name)
+    assert dict(table.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+    assert dict(table.dtypes)["store_and_fwd_flag"] == "string"
+    assert table.where("tpep_pickup_datetime IS NULL").count() == 1
