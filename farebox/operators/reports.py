@@ -311,3 +311,24 @@ def unlabeled_payment_codes(trips: DataFrame, payment_labels: DataFrame) -> Data
     """Payment codes in use that have no display name (NULL included), with their trips."""
     counts = trips.groupBy("payment_type").agg(_trips())
     return counts.join(payment_labels.select("payment_type"), "payment_type", "left_anti")
+
+
+def fare_per_mile_by_hour(trips: DataFrame) -> DataFrame:
+    """``pickup_hour, trips, fare_per_mile``: fares over distance for trips with both
+    finite and positive, per pickup hour, to see when rides cost the most per mile."""
+    fare, dist = F.col("fare_amount"), F.col("trip_distance")
+    priced = finite_or_null(fare).isNotNull() & finite_or_null(dist).isNotNull() & (fare > 0) & (dist > 0)
+    return (
+        with_pickup(trips)
+        .where(priced)
+        .groupBy("pickup_hour")
+        .agg(_trips(), (F.sum(fare) / F.sum(dist)).alias("fare_per_mile"))
+    )
+
+
+def revenue_by_vendor_and_ratecode(trips: DataFrame, rate_codes: DataFrame) -> DataFrame:
+    """``RatecodeID, rate_label, VendorID, trips, revenue``: each meter vendor's revenue
+    within each ride segment."""
+    report = revenue_by(trips, ["RatecodeID", "VendorID"])
+    labelled = with_labels(report, rate_codes, "RatecodeID", "rate_label")
+    return labelled.select("RatecodeID", "rate_label", "VendorID", "trips", "revenue")

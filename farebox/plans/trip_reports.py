@@ -179,6 +179,31 @@ def unlabeled_payment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unlabeled_payment_codes(_trips_table(spark, data_dir), payment_labels(spark, data_dir))
 
 
+FARE_PER_MILE_BY_HOUR_SQL = f"""
+WITH {TIMED_TRIPS_SQL}
+SELECT pickup_hour, count(*) AS trips, sum(fare_amount) / sum(trip_distance) AS fare_per_mile
+FROM timed
+WHERE isfinite(fare_amount) AND isfinite(trip_distance) AND fare_amount > 0 AND trip_distance > 0
+GROUP BY pickup_hour"""
+
+
+def fare_per_mile_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pickup_hour, trips, fare_per_mile`` of priced trips per pickup hour."""
+    return reports.fare_per_mile_by_hour(_trips_table(spark, data_dir))
+
+
+REVENUE_BY_VENDOR_AND_RATECODE_SQL = f"""
+SELECT r.RatecodeID, c.rate_label, r.VendorID, r.trips, r.revenue
+FROM (SELECT RatecodeID, VendorID, count(*) AS trips, {REVENUE_SQL} AS revenue
+      FROM trip_records GROUP BY RatecodeID, VendorID) r
+LEFT JOIN rate_codes c ON r.RatecodeID = c.RatecodeID"""
+
+
+def revenue_by_vendor_and_ratecode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``RatecodeID, rate_label, VendorID, trips, revenue`` per ride segment and vendor."""
+    return reports.revenue_by_vendor_and_ratecode(_trips_table(spark, data_dir), rate_codes(spark, data_dir))
+
+
 # --- trip trends ---------------------------------------------------------------------
 
 DAILY_TRIP_TREND_SQL = f"WITH {TIMED_TRIPS_SQL} SELECT trip_date, count(*) AS trips FROM timed GROUP BY trip_date"

@@ -46,6 +46,8 @@ CASES = [
     (tr.column_quality_profile, tr.COLUMN_QUALITY_PROFILE_SQL),
     (tr.parse_timestamps, tr.PARSE_TIMESTAMPS_SQL),
     (tr.detect_schema, tr.DETECT_SCHEMA_SQL),
+    (tr.fare_per_mile_by_hour, tr.FARE_PER_MILE_BY_HOUR_SQL),
+    (tr.revenue_by_vendor_and_ratecode, tr.REVENUE_BY_VENDOR_AND_RATECODE_SQL),
 ]
 
 
