@@ -10,9 +10,9 @@ Spark's text source has no row index, so "first line of a file" is found from
 the scan itself: a file's first split (``_metadata.file_block_start = 0``) is
 read by exactly one task, in file order. A small Arrow-batched iterator UDF
 flags the first row of each such split. Only the file path of first-split rows
-crosses into Python; the line text never does. The flag is nondeterministic
-for the optimizer, which keeps every filter above it, so it always sees the
-rows exactly as the scan produced them.
+crosses into Python; the line text never does. The flag is marked
+nondeterministic, so the optimizer never moves a filter below it: it always
+sees the rows exactly as the scan produced them.
 """
 
 from __future__ import annotations
@@ -73,9 +73,10 @@ def _text_scan(spark: SparkSession, root: str, pattern: str, streaming: bool = F
 def flag_first_lines(raw: DataFrame, root: str, with_fields: bool = False) -> DataFrame:
     """``file_path, line, is_first`` from a text scan with ``_metadata`` available.
 
-    With ``with_fields`` the split line (``fields``, ``n_fields``) is computed in
-    the same projection as the flag. Filters on the field count then stay above
-    it, so each line is split exactly once.
+    With ``with_fields`` the split line (``fields``, ``n_fields``) is added as
+    well. A filter on the field count is evaluated before the projection, so
+    kept lines are split once for the filter and once for their fields; for
+    lines without quotes the split is a plain ``split`` and the repeat is cheap.
     """
     meta = F.col("_metadata")
     first_split_path = F.when(meta["file_block_start"] == 0, meta["file_path"])
