@@ -143,15 +143,19 @@ DURATION_BAND_MINUTES = 5
 MAX_BAND = 200
 
 
+def _band(value, width: float):
+    """Band number of ``value``: -1 for negative values, capped at ``MAX_BAND``."""
+    return F.greatest(F.least(F.floor(value / width), F.lit(MAX_BAND)), F.lit(-1)).cast("bigint")
+
+
 def _bands(trips: DataFrame) -> DataFrame:
     pickup = wallclock_or_null(F.col("tpep_pickup_datetime"))
     dropoff = wallclock_or_null(F.col("tpep_dropoff_datetime"))
     minutes = F.timestamp_diff("SECOND", pickup, dropoff) / 60.0
-    dist = finite_or_null(F.col("trip_distance"))
     return trips.withColumns(
         {
-            "distance_band": F.least(F.floor(dist / DISTANCE_BAND_MILES), F.lit(MAX_BAND)).cast("bigint"),
-            "duration_band": F.least(F.floor(minutes / DURATION_BAND_MINUTES), F.lit(MAX_BAND)).cast("bigint"),
+            "distance_band": _band(finite_or_null(F.col("trip_distance")), DISTANCE_BAND_MILES),
+            "duration_band": _band(minutes, DURATION_BAND_MINUTES),
             "fare": finite_or_null(F.col("fare_amount")),
         }
     )
@@ -169,9 +173,11 @@ def fare_anomalies(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     score is the distance from the peer median in units of the peer spread
     (interquartile range scaled to a standard deviation, at least 50 cents).
 
-    All three levels come from one rollup of mergeable quantile summaries; the
-    per-group table is bounded by the band limits and joined back to the trips.
-    A trip without a finite fare, distance or duration has no score.
+    All three levels come from one rollup of mergeable quantile summaries. The
+    finer levels keep only groups with ``min_peers`` trips or more, so the
+    tables joined back to the trips hold at most one row per ``min_peers``
+    trips and at most 202 x 202 bands per rate code. A trip without a finite
+    fare, distance or duration has no score.
     """
     banded = _bands(trips)
     keys = ["RatecodeID", "distance_band", "duration_band"]
@@ -195,7 +201,10 @@ def fare_anomalies(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     # grouping_id: 0 = all three keys, 1 = without duration band, 3 = rate code only.
     scored = banded
     for level, used in ((0, keys), (1, keys[:2]), (3, keys[:1])):
-        level_stats = stats.where(F.col("level") == level).select(
+        wanted = F.col("level") == level
+        if level != 3:
+            wanted = wanted & (F.col("peers") >= min_peers)
+        level_stats = stats.where(wanted).select(
             *used,
             *[F.col(c).alias(f"{c}_{level}") for c in ("peers", "expected_fare", "spread")],
         )
@@ -203,8 +212,8 @@ def fare_anomalies(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
 
     def pick(name: str):
         return (
-            F.when(F.col("peers_0") >= min_peers, F.col(f"{name}_0"))
-            .when(F.col("peers_1") >= min_peers, F.col(f"{name}_1"))
+            F.when(F.col("peers_0").isNotNull(), F.col(f"{name}_0"))
+            .when(F.col("peers_1").isNotNull(), F.col(f"{name}_1"))
             .otherwise(F.col(f"{name}_3"))
         )
 
