@@ -18,7 +18,6 @@ sees the rows exactly as the scan produced them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,12 +50,24 @@ def _starts_file(first_split_paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
 _starts_file_flag = _starts_file.asNondeterministic()
 
 
+def root_path(spark: SparkSession, root: str) -> str:
+    """The path part (no scheme or authority) of ``root`` as the file system qualifies it."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toUri().getPath().rstrip("/")
+
+
+# Scheme and authority at the start of a file URI, e.g. ``file:`` or ``s3a://bucket``.
+_URI_HEAD = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def relative_path(file_uri: Column, root: str) -> Column:
-    """Path of a scanned file relative to the landing ``root`` it was found under."""
-    root_path = urlparse(root).path.rstrip("/") + "/"
-    start = F.instr(file_uri, root_path)
-    tail = file_uri.substr(start + F.lit(len(root_path)), F.lit(2**31 - 1))
-    return F.when(start > 0, tail).otherwise(file_uri)
+    """Path of a scanned file relative to the landing folder whose path part is ``root``."""
+    prefix = root.rstrip("/") + "/"
+    path = F.regexp_replace(file_uri, _URI_HEAD, "")
+    tail = path.substr(F.lit(len(prefix) + 1), F.lit(2**31 - 1))
+    return F.when(path.startswith(prefix), tail).otherwise(file_uri)
 
 
 def _text_scan(spark: SparkSession, root: str, pattern: str, streaming: bool = False) -> DataFrame:
@@ -82,7 +93,7 @@ def flag_first_lines(raw: DataFrame, root: str, with_fields: bool = False) -> Da
     first_split_path = F.when(meta["file_block_start"] == 0, meta["file_path"])
     line = strip_cr(F.col("value"))
     cols = [
-        relative_path(meta["file_path"], root).alias("file_path"),
+        relative_path(meta["file_path"], root_path(raw.sparkSession, root)).alias("file_path"),
         line.alias("line"),
         _starts_file_flag(first_split_path).alias("is_first"),
     ]
@@ -100,7 +111,7 @@ def scan_lines(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -
     raw = _text_scan(spark, root, pattern)
     meta = F.col("_metadata")
     return raw.select(
-        relative_path(meta["file_path"], root).alias("file_path"),
+        relative_path(meta["file_path"], root_path(spark, root)).alias("file_path"),
         strip_cr(F.col("value")).alias("line"),
     )
 

@@ -239,3 +239,52 @@ def test_append_with_detected_types(spark, scratch_dir):
     assert dict(table.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
     assert dict(table.dtypes)["store_and_fwd_flag"] == "string"
     assert table.where("tpep_pickup_datetime IS NULL").count() == 1
+
+
+def test_retry_after_failed_append_leaves_one_run(spark, folder, scratch_dir, monkeypatch):
+    root, files = folder
+    good, _ = _expected(files)
+    out = os.path.join(scratch_dir, f"retry-{uuid.uuid4().hex[:8]}")
+    table = f"retry_{uuid.uuid4().hex[:8]}"
+    real_append = load.append_table
+    attempts = []
+
+    def append_failing_once(*args, **kwargs):
+        attempts.append(1)
+        if len(attempts) == 1:
+            raise RuntimeError("storage unavailable during the first append")
+        return real_append(*args, **kwargs)
+
+    monkeypatch.setattr(load, "append_table", append_failing_once)
+    load.scheduled_daily_load(
+        spark, root, out + "/parquet", table, table_path=out + "/table", retry_delay_seconds=0
+    )
+    assert len(attempts) == 2
+    assert spark.table(table).count() == len(good)
+    assert spark.read.parquet(out + "/parquet").count() == len(good)
+
+
+def test_line_stream_restart_adds_no_duplicates(spark, scratch_dir):
+    from farebox.schema import LINE_SCHEMA
+    from farebox.streaming import streams
+
+    base = os.path.join(scratch_dir, f"lines-{uuid.uuid4().hex[:8]}")
+    # Made-up delivered lines, written as two parts of a line table.
+    part1 = [("a.csv", 1, EXPECTED_HEADER), ("a.csv", 2, BASE), ("a.csv", 3, "short,line")]
+    part2 = [("b.csv", 1, EXPECTED_HEADER), ("b.csv", 2, _with(11, "2") + "\r")]
+    spark.createDataFrame(part1, LINE_SCHEMA).write.parquet(base + "/lines/p1")
+    source = base + "/lines/*"
+
+    def run():
+        lines = spark.readStream.schema(LINE_SCHEMA).parquet(source)
+        streams.lines_to_table_query(lines, base + "/table", base + "/ckpt")
+
+    run()
+    run()
+    spark.createDataFrame(part2, LINE_SCHEMA).write.parquet(base + "/lines/p2")
+    run()
+    table = spark.read.parquet(base + "/table")
+    assert sorted((r.file_path, r.line_no, r.payment_type) for r in table.collect()) == [
+        ("a.csv", 2, 1),
+        ("b.csv", 2, 2),
+    ]
