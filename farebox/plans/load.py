@@ -84,8 +84,13 @@ def load_trips(
     table_path: str | None = None,
     rejects_path: str | None = None,
     tap_dir: str | None = None,
+    tap_fraction: float | None = None,
 ) -> LoadReport:
-    """Load every file under ``root`` matching ``pattern``; see the module docstring."""
+    """Load every file under ``root`` matching ``pattern``; see the module docstring.
+
+    ``tap_dir`` asks for a JSON text copy of the loaded records (all of them, or
+    a ``tap_fraction`` sample) for inspection.
+    """
     files = list_landing_files(spark, root, pattern)
     split = split_data_lines(landing_lines(spark, root, pattern, files))
     kept_flag = is_kept()
@@ -101,7 +106,7 @@ def load_trips(
         write_table(quarantine(split), rejects_table, rejects_path)
     written = spark.read.schema(TRIP_SCHEMA).parquet(parquet_dir)
     if tap_dir is not None:
-        record_tap(written, tap_dir)
+        record_tap(written, tap_dir, tap_fraction)
     append_table(written, table, table_path)
     return LoadReport(len(files), int(stats.get("good_rows", 0)), int(stats.get("bad_rows", 0)))
 

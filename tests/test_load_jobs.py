@@ -288,3 +288,14 @@ def test_line_stream_restart_adds_no_duplicates(spark, scratch_dir):
         ("a.csv", 2, 1),
         ("b.csv", 2, 2),
     ]
+
+
+def test_record_tap_side_output(spark, folder, scratch_dir):
+    root, files = folder
+    good, _ = _expected(files)
+    out = os.path.join(scratch_dir, f"tap-{uuid.uuid4().hex[:8]}")
+    load.load_trips(spark, root, out + "/parquet", f"tap_{uuid.uuid4().hex[:8]}", table_path=out + "/table",
+                    tap_dir=out + "/tap")
+    lines = [r.value for r in spark.read.text(out + "/tap").collect()]
+    assert len(lines) == len(good)
+    assert all(line.startswith('{"VendorID":') for line in lines)
