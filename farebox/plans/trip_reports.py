@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.operators import quality, reports
 from farebox.operators.trips import with_times
 from farebox.schema import TRIP_COLUMNS
-from farebox.sinks.writers import pickup_month, record_lines
+from farebox.sinks.writers import record_lines
 from farebox.sources.tables import payment_labels, rate_codes, trip_records
 
 # --- SQL building blocks ---------------------------------------------------------
@@ -565,7 +565,3 @@ def record_tap(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_lines(_trips_table(spark, data_dir))
 
 
-def monthly_partition_key(trips: DataFrame) -> DataFrame:
-    """Trips with their ``pickup_month`` text, NULL when the pickup time does not parse."""
-    return trips.withColumn("pickup_month", pickup_month())
-
