@@ -299,3 +299,22 @@ def test_record_tap_side_output(spark, folder, scratch_dir):
     lines = [r.value for r in spark.read.text(out + "/tap").collect()]
     assert len(lines) == len(good)
     assert all(line.startswith('{"VendorID":') for line in lines)
+
+
+def test_command_line_load(spark, folder, scratch_dir):
+    from farebox.cli import main
+
+    root, files = folder
+    good, bad = _expected(files)
+    out = os.path.join(scratch_dir, f"cli-{uuid.uuid4().hex[:8]}")
+    table = f"cli_{uuid.uuid4().hex[:8]}"
+    result = main(
+        ["load", "--input", root, "--parquet-output", out + "/parquet", "--output-table", table,
+         "--table-path", out + "/table", "--retry-delay", "0"],
+        spark=spark,
+    )
+    assert (result["good_rows"], result["bad_rows"]) == (len(good), len(bad))
+    assert spark.table(table).count() == len(good)
+    new = main(["load-new", "--input", root, "--table-path", out + "/inc", "--checkpoint", out + "/ckpt"], spark=spark)
+    assert new["rows_read"] > 0
+    assert spark.read.parquet(out + "/inc").count() == len(good)
