@@ -165,3 +165,35 @@ def test_estimates_within_bounds(spark, folder):
             hi = sum(1 for x in values if x <= v)
             target = q * len(values)
             assert lo - 0.01 * len(values) <= target <= hi + 0.01 * len(values)
+
+
+def test_watermark_drops_late_rows(spark, scratch_dir):
+    base = os.path.join(scratch_dir, f"late-{uuid.uuid4().hex[:8]}")
+    names = TRIP_COLUMNS
+
+    def rows(times):
+        # Made-up trips that differ only in pickup time.
+        out = []
+        for t in times:
+            values = {n: None for n in names}
+            values["tpep_pickup_datetime"] = t
+            values["tpep_dropoff_datetime"] = t
+            values["store_and_fwd_flag"] = "N"
+            out.append(tuple(values[n] for n in names))
+        return spark.createDataFrame(out, TRIP_SCHEMA)
+
+    rows(["2016-03-01 08:10:00", "2016-03-01 08:20:00", "2016-03-01 10:30:00"]).write.parquet(base + "/src/p1")
+    source = base + "/src/*"
+
+    def run():
+        windows = streams.hourly_pickups_windowed(spark.readStream.schema(TRIP_SCHEMA).parquet(source))
+        streams._run_append(windows, base + "/out", base + "/ckpt")
+
+    run()
+    # 07:xx is older than the watermark (10:30 minus two hours); 13:00 moves it on.
+    rows(["2016-03-01 07:15:00", "2016-03-01 13:00:00"]).write.parquet(base + "/src/p2")
+    run()
+    out = {str(r.window_start): r.trips for r in spark.read.parquet(base + "/out").collect()}
+    assert out.get("2016-03-01 08:00:00") == 2
+    assert "2016-03-01 07:00:00" not in out
+    assert out.get("2016-03-01 10:00:00") == 1
