@@ -8,8 +8,8 @@ rejects.
 
 Spark's text source has no row index, so "first line of a file" is found from
 the scan itself: a file's first split (``_metadata.file_block_start = 0``) is
-read by exactly one task, in file order. A small Arrow-batched iterator UDF
-flags the first row of each such split. Only the file path of first-split rows
+read by exactly one task, in file order. A small iterator UDF over Arrow
+batches (pyarrow compute, no pandas) flags the first row of each such split. Only the file path of first-split rows
 crosses into Python; the line text never does. The flag is marked
 nondeterministic, so the optimizer never moves a filter below it: it always
 sees the rows exactly as the scan produced them.
@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,18 +34,18 @@ ship_by_value(__name__)
 DEFAULT_PATTERN = "*.csv*"
 
 
-@F.pandas_udf(T.BooleanType())
-def _starts_file(first_split_paths: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(T.BooleanType())
+def _starts_file(first_split_paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
     previous = None
     for paths in first_split_paths:
-        if len(paths) == 0:
-            yield pd.Series([], dtype=bool)
+        n = len(paths)
+        if n == 0:
+            yield pa.array([], pa.bool_())
             continue
-        before = paths.shift(1)
-        before.iloc[0] = previous
-        flag = paths.notna() & (before.isna() | (paths != before))
-        previous = paths.iloc[-1]
-        yield flag.astype(bool)
+        before = pa.concat_arrays([pa.array([previous], paths.type), paths.slice(0, n - 1)])
+        differs = pc.fill_null(pc.not_equal(paths, before), True)
+        yield pc.and_(pc.is_valid(paths), differs)
+        previous = paths[n - 1].as_py()
 
 
 _starts_file_flag = _starts_file.asNondeterministic()
