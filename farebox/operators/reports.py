@@ -178,29 +178,40 @@ def _daily(trips: DataFrame) -> DataFrame:
     return with_pickup(trips).groupBy("trip_date").agg(_trips(), _revenue())
 
 
+def _spread_daily(trips: DataFrame, days: int) -> DataFrame:
+    """Daily trips spread forward: each date's count is repeated on the ``days`` dates
+    from it onwards, tagged with ``offset`` (0 on the date itself)."""
+    daily = _daily(trips).select("trip_date", "trips")
+    return daily.select(
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"), "trip_date", "trips"
+    ).select(F.date_add("trip_date", F.col("offset")).alias("trip_date"), "offset", "trips")
+
+
+def _on_offset(offset: int) -> Column:
+    return F.max(F.when(F.col("offset") == offset, F.col("trips")))
+
+
 def daily_trips_moving_average(trips: DataFrame, days: int = 7) -> DataFrame:
     """Trips per date and the mean of the ``days`` calendar days ending on it (missing days are 0).
 
     Each daily row is spread to the ``days`` dates it contributes to and summed
-    per target date: a fixed fan-out over daily rows, with no global window.
+    per target date in one aggregate; a date's own count is its offset-0 entry.
+    A fixed fan-out over daily rows, with no self-join and no global window.
     """
-    daily = _daily(trips).select("trip_date", "trips")
-    spread = daily.select(
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("offset"), "trip_date", "trips"
-    ).select(F.date_add("trip_date", F.col("offset")).alias("trip_date"), "trips")
-    window_sum = spread.groupBy("trip_date").agg(F.sum("trips").alias("window_trips"))
-    return daily.join(window_sum, "trip_date").select(
+    spread = _spread_daily(trips, days).groupBy("trip_date").agg(
+        _on_offset(0).alias("trips"), F.sum("trips").alias("window_trips")
+    )
+    return spread.where(F.col("trips").isNotNull()).select(
         "trip_date", "trips", (F.col("window_trips") / F.lit(days)).alias("trips_7d_avg")
     )
 
 
 def daily_trip_change(trips: DataFrame) -> DataFrame:
     """Trips per date, the trips of the day before (NULL without pickups) and the change."""
-    daily = _daily(trips).select("trip_date", "trips")
-    previous = daily.select(
-        F.date_add("trip_date", 1).alias("trip_date"), F.col("trips").alias("prev_day_trips")
+    spread = _spread_daily(trips, 2).groupBy("trip_date").agg(
+        _on_offset(0).alias("trips"), _on_offset(1).alias("prev_day_trips")
     )
-    return daily.join(previous, "trip_date", "left").withColumn(
+    return spread.where(F.col("trips").isNotNull()).withColumn(
         "change", F.col("trips") - F.col("prev_day_trips")
     )
 
