@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict:
-    args = _parser().parse_args(argv)
+    args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     session = spark or SparkSession.builder.appName(f"farebox-{args.command}").getOrCreate()
     if args.command == "load":
         report = run_with_retry(

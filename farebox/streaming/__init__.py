@@ -1,0 +1 @@
+"""Incremental loading and continuous reports with Structured Streaming."""
