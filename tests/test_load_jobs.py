@@ -318,3 +318,16 @@ def test_command_line_load(spark, folder, scratch_dir):
     new = main(["load-new", "--input", root, "--table-path", out + "/inc", "--checkpoint", out + "/ckpt"], spark=spark)
     assert new["rows_read"] > 0
     assert spark.read.parquet(out + "/inc").count() == len(good)
+
+
+def test_load_of_folder_without_lines(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"empty-{uuid.uuid4().hex[:8]}")
+    os.makedirs(os.path.join(root, "landing"))
+    open(os.path.join(root, "landing", "nothing_empty.csv"), "wb").close()
+    out = os.path.join(scratch_dir, f"empty-out-{uuid.uuid4().hex[:8]}")
+    table = f"empty_{uuid.uuid4().hex[:8]}"
+    report = load.load_trips(spark, root, out + "/parquet", table, table_path=out + "/table")
+    assert (report.good_rows, report.bad_rows) == (0, 0)
+    assert spark.table(table).count() == 0
+    assert spark.table(table).columns == TRIP_COLUMNS
+    assert load.row_counts(spark, root).collect()[0].asDict() == {"good_rows": 0, "bad_rows": 0}
