@@ -10,9 +10,14 @@ that commits each micro-batch once:
   partitions of the keys that batch changed; replaying a batch rewrites the
   same values.
 
-The ``*_query`` functions take the stream as a DataFrame plus output and
-checkpoint folders and run it with an ``availableNow`` trigger (process what
-is there, then stop); a long-running deployment passes another trigger.
+The building blocks (``kept_trip_lines``, ``late_split``, ``first_seen_lines``,
+``running_revenue_by_payment_type``, ``running_daily_trips``,
+``hourly_pickups_windowed``) turn a streaming DataFrame into the result stream;
+``run_append`` and ``run_upsert`` start it with a checkpoint, by default with an
+``availableNow`` trigger (process what is there, then stop), and a long-running
+deployment passes another trigger such as ``{"processingTime": "1 minute"}``.
+The ``(spark, data_dir)`` functions run each stream over the tables of a data
+folder and return what the sink holds afterwards.
 """
 
 from __future__ import annotations
@@ -35,13 +40,16 @@ from farebox.streaming.incremental import upsert_partitions
 LATE_AFTER = "24 hours"
 
 
-def _run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
+def run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Append the stream ``df`` to the Parquet folder ``path`` through the file sink."""
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"availableNow": True})).start(path)
     query.awaitTermination()
 
 
-def _run_upsert(df: DataFrame, path: str, key: str, checkpoint: str, trigger: dict | None = None) -> None:
+def run_upsert(df: DataFrame, path: str, key: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep the aggregate stream ``df`` in the folder ``path``, partitioned by ``key``;
+    each batch rewrites the partitions of the keys it changed."""
     query = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -78,8 +86,9 @@ def kept_trip_lines(lines: DataFrame) -> DataFrame:
     return project_trips(split.where(is_kept()), keep=("file_path", "line_no"))
 
 
-def lines_to_table_query(lines: DataFrame, table_dir: str, checkpoint: str) -> None:
-    _run_append(kept_trip_lines(lines), table_dir, checkpoint)
+def lines_to_table_query(lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Load a stream of raw lines into the trip table folder ``table_dir``."""
+    run_append(kept_trip_lines(lines), table_dir, checkpoint, trigger)
 
 
 def stream_trip_lines_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +118,8 @@ def stream_late_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     base = work_dir(spark, "stream-late")
     lines = stream_line_rows(spark, table_path(data_dir, "trip_lines"))
     late, on_time = late_split(lines, first_arrivals(spark, data_dir))
-    _run_append(late, posixpath.join(base, "late"), posixpath.join(base, "checkpoint-late"))
-    _run_append(on_time, posixpath.join(base, "trips"), posixpath.join(base, "checkpoint-trips"))
+    run_append(late, posixpath.join(base, "late"), posixpath.join(base, "checkpoint-late"))
+    run_append(on_time, posixpath.join(base, "trips"), posixpath.join(base, "checkpoint-trips"))
     return spark.read.parquet(posixpath.join(base, "late"))
 
 
@@ -123,7 +132,7 @@ def first_seen_lines(lines: DataFrame) -> DataFrame:
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``trip_lines`` keeping each line text once; returns the distinct texts."""
     out = work_dir(spark, "stream-dedupe")
-    _run_append(first_seen_lines(stream_line_rows(spark, table_path(data_dir, "trip_lines"))), out, out + "-checkpoint")
+    run_append(first_seen_lines(stream_line_rows(spark, table_path(data_dir, "trip_lines"))), out, out + "-checkpoint")
     return spark.read.parquet(out)
 
 
@@ -138,7 +147,7 @@ def stream_revenue_by_payment_type(spark: SparkSession, data_dir: str) -> DataFr
     """Keep revenue per payment type current over a stream of trip rows; returns the final table."""
     out = work_dir(spark, "stream-revenue")
     report = running_revenue_by_payment_type(stream_trip_rows(spark, table_path(data_dir, "trip_records")))
-    _run_upsert(report, out, "payment_type", out + "-checkpoint")
+    run_upsert(report, out, "payment_type", out + "-checkpoint")
     return spark.read.schema("trips bigint, revenue double, payment_type bigint").parquet(out).select(
         "payment_type", "trips", "revenue"
     )
@@ -152,7 +161,7 @@ def stream_daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep trips per pickup date current over a stream of trip rows; late rows update their date."""
     out = work_dir(spark, "stream-daily")
     report = running_daily_trips(stream_trip_rows(spark, table_path(data_dir, "trip_records")))
-    _run_upsert(report, out, "trip_date", out + "-checkpoint")
+    run_upsert(report, out, "trip_date", out + "-checkpoint")
     return spark.read.schema("trips bigint, trip_date date").parquet(out).select("trip_date", "trips")
 
 
@@ -194,6 +203,6 @@ def stream_hourly_pickups_windowed(spark: SparkSession, data_dir: str) -> DataFr
     """Hourly pickup windows closed by the watermark over a stream of trip rows."""
     out = work_dir(spark, "stream-hourly")
     windows = hourly_pickups_windowed(stream_trip_rows(spark, table_path(data_dir, "trip_records")))
-    _run_append(windows, out, out + "-checkpoint")
+    run_append(windows, out, out + "-checkpoint")
     return spark.read.parquet(out)
 

@@ -87,13 +87,13 @@ def test_stream_restart_adds_nothing(spark, folder, scratch_dir):
     source = os.path.join(src, "*")
     stream = spark.readStream.schema(TRIP_SCHEMA).parquet(source)
     report = streams.running_revenue_by_payment_type(stream)
-    streams._run_upsert(report, base + "/out", "payment_type", base + "/ckpt")
-    streams._run_upsert(
+    streams.run_upsert(report, base + "/out", "payment_type", base + "/ckpt")
+    streams.run_upsert(
         streams.running_revenue_by_payment_type(spark.readStream.schema(TRIP_SCHEMA).parquet(source)),
         base + "/out", "payment_type", base + "/ckpt",
     )
     rows.where(F.col("payment_type") != 1).write.parquet(os.path.join(src, "part2"))
-    streams._run_upsert(
+    streams.run_upsert(
         streams.running_revenue_by_payment_type(spark.readStream.schema(TRIP_SCHEMA).parquet(source)),
         base + "/out", "payment_type", base + "/ckpt",
     )
@@ -187,7 +187,7 @@ def test_watermark_drops_late_rows(spark, scratch_dir):
 
     def run():
         windows = streams.hourly_pickups_windowed(spark.readStream.schema(TRIP_SCHEMA).parquet(source))
-        streams._run_append(windows, base + "/out", base + "/ckpt")
+        streams.run_append(windows, base + "/out", base + "/ckpt")
 
     run()
     # 07:xx is older than the watermark (10:30 minus two hours); 13:00 moves it on.
