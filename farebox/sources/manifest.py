@@ -46,7 +46,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -
         rel = path[len(base):] if path.startswith(base) else path
         if any(_hidden(part) for part in rel.split("/")) or not fnmatch.fnmatchcase(posixpath.basename(rel), pattern):
             continue
-        modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.UTC).replace(tzinfo=None)
+        modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
         found.append((rel, int(status.getLen()), modified))
     return found
 
