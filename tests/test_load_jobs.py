@@ -331,3 +331,19 @@ def test_load_of_folder_without_lines(spark, scratch_dir):
     assert spark.table(table).count() == 0
     assert spark.table(table).columns == TRIP_COLUMNS
     assert load.row_counts(spark, root).collect()[0].asDict() == {"good_rows": 0, "bad_rows": 0}
+
+
+def test_command_line_dashboard(spark, data_root):
+    from farebox.cli import main
+
+    folder = os.path.join(data_root, "sf0.001")
+    names = {k: f"dash_{k}_{uuid.uuid4().hex[:8]}" for k in ("payment", "day", "hour")}
+    main(
+        ["dashboard", "--data-dir", folder, "--payment-table", names["payment"], "--day-table", names["day"],
+         "--hour-table", names["hour"]],
+        spark=spark,
+    )
+    trips = spark.read.parquet(os.path.join(folder, "trip_records.parquet")).count()
+    assert spark.table(names["payment"]).agg({"trips": "sum"}).collect()[0][0] == trips
+    assert spark.table(names["hour"]).count() <= 24
+    assert spark.table(names["day"]).columns == ["report", "key", "trips", "revenue"]
