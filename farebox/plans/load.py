@@ -8,7 +8,8 @@ header, split and type the lines, then
 3. append the rows of the new Parquet folder to the catalog table.
 
 The counts of kept and rejected lines are gathered by an ``Observation`` on the
-first write, so they cost no extra pass. The file list is pinned once, so all
+first write, so they cost no extra pass; the rejects are read in a second,
+split-only pass, which is skipped when the first pass rejected nothing. The file list is pinned once, so all
 outputs describe the same files even while new deliveries land. The table
 append comes last and reads the folder just written: the table receives exactly
 the Parquet rows, and a run that fails before the append can be retried without
@@ -103,7 +104,11 @@ def load_trips(
     write_parquet(project_trips(observed.where(kept_flag)), parquet_dir)
     stats = counts.get
     if rejects_table is not None:
-        write_table(quarantine(split), rejects_table, rejects_path)
+        rejects = quarantine(split)
+        if int(stats.get("bad_rows", 0)) == 0:
+            # Nothing was rejected: replace the table without reading the files again.
+            rejects = rejects.limit(0)
+        write_table(rejects, rejects_table, rejects_path)
     written = spark.read.schema(TRIP_SCHEMA).parquet(parquet_dir)
     if tap_dir is not None:
         record_tap(written, tap_dir, tap_fraction)

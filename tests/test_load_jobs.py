@@ -347,3 +347,18 @@ def test_command_line_dashboard(spark, data_root):
     assert spark.table(names["payment"]).agg({"trips": "sum"}).collect()[0][0] == trips
     assert spark.table(names["hour"]).count() <= 24
     assert spark.table(names["day"]).columns == ["report", "key", "trips", "revenue"]
+
+
+def test_clean_load_skips_the_rejects_pass(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"clean-{uuid.uuid4().hex[:8]}")
+    _write(root, "landing/a.csv", [EXPECTED_HEADER, BASE, _with(11, "2")])
+    out = os.path.join(scratch_dir, f"clean-out-{uuid.uuid4().hex[:8]}")
+    rejects = f"clean_rejects_{uuid.uuid4().hex[:8]}"
+    report = load.load_trips(
+        spark, root, out + "/parquet", f"clean_{uuid.uuid4().hex[:8]}", rejects,
+        table_path=out + "/table", rejects_path=out + "/rejects",
+    )
+    assert (report.good_rows, report.bad_rows) == (2, 0)
+    table = spark.table(rejects)
+    assert table.count() == 0
+    assert table.columns == ["file_path", "line", "n_fields", "reason"]
