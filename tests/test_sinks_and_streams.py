@@ -197,3 +197,17 @@ def test_watermark_drops_late_rows(spark, scratch_dir):
     assert out.get("2016-03-01 08:00:00") == 2
     assert "2016-03-01 07:00:00" not in out
     assert out.get("2016-03-01 10:00:00") == 1
+
+
+def test_sampled_revenue_close_for_large_groups(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    trips = trip_records(spark, folder)
+    exact = {r.payment_type: (r.trips, r.revenue) for r in reports.revenue_by_payment_type(trips).collect()}
+    whole = sum(v for _, v in exact.values() if v is not None)
+    estimate = {r.payment_type: r.revenue_estimate for r in estimates.sampled_revenue(trips, 0.1).collect()}
+    checked = 0
+    for code, (n, revenue) in exact.items():
+        if n >= 20_000 and revenue is not None and revenue >= 0.01 * whole:
+            assert abs(estimate[code] - revenue) <= 0.05 * abs(revenue), code
+            checked += 1
+    assert checked >= 1
