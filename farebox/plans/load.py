@@ -19,6 +19,7 @@ leaving duplicates.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -95,7 +96,7 @@ def load_trips(
     files = list_landing_files(spark, root, pattern)
     split = split_data_lines(landing_lines(spark, root, pattern, files))
     kept_flag = is_kept()
-    counts = Observation("line_counts")
+    counts = Observation(f"line_counts_{uuid.uuid4().hex}")
     observed = split.observe(
         counts,
         F.count_if(kept_flag).alias("good_rows"),
