@@ -362,3 +362,26 @@ def test_clean_load_skips_the_rejects_pass(spark, scratch_dir):
     table = spark.table(rejects)
     assert table.count() == 0
     assert table.columns == ["file_path", "line", "n_fields", "reason"]
+
+
+def test_incremental_load_stopped_midway_and_restarted(spark, folder, scratch_dir):
+    import time
+
+    root, files = folder
+    good, _ = _expected(files)
+    out = os.path.join(scratch_dir, f"stop-{uuid.uuid4().hex[:8]}")
+    running = incremental.start_new_file_streams(
+        spark, root, out + "/table", out + "/ckpt",
+        max_files_per_batch=1, trigger={"processingTime": "2 seconds"},
+    )[0]
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p.get("numInputRows", 0) for p in running.recentProgress):
+        time.sleep(0.5)
+    running.stop()
+    partial = incremental.read_trip_table(spark, out + "/table").count()
+    assert 0 < partial < len(good)
+    incremental.load_new_files(spark, root, out + "/table", out + "/ckpt")
+    table = incremental.read_trip_table(spark, out + "/table")
+    assert table.count() == len(good)
+    assert table.exceptAll(load.project_trips(load.split_data_lines(load.landing_lines(spark, root)).where(
+        load.is_kept()))).count() == 0
