@@ -26,6 +26,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.money import revenue
 from farebox.functions.times import wallclock_or_null
@@ -40,11 +41,15 @@ from farebox.streaming.incremental import upsert_partitions
 LATE_AFTER = "24 hours"
 
 
-def run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
-    """Append the stream ``df`` to the Parquet folder ``path`` through the file sink."""
+def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start appending the stream ``df`` to the Parquet folder ``path`` through the file sink."""
     writer = df.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    query = writer.trigger(**(trigger or {"availableNow": True})).start(path)
-    query.awaitTermination()
+    return writer.trigger(**(trigger or {"availableNow": True})).start(path)
+
+
+def run_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Append the stream ``df`` to the Parquet folder ``path`` and wait for the run to end."""
+    start_append(df, path, checkpoint, trigger).awaitTermination()
 
 
 def run_upsert(df: DataFrame, path: str, key: str, checkpoint: str, trigger: dict | None = None) -> None:
@@ -118,8 +123,12 @@ def stream_late_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     base = work_dir(spark, "stream-late")
     lines = stream_line_rows(spark, table_path(data_dir, "trip_lines"))
     late, on_time = late_split(lines, first_arrivals(spark, data_dir))
-    run_append(late, posixpath.join(base, "late"), posixpath.join(base, "checkpoint-late"))
-    run_append(on_time, posixpath.join(base, "trips"), posixpath.join(base, "checkpoint-trips"))
+    queries = [
+        start_append(late, posixpath.join(base, "late"), posixpath.join(base, "checkpoint-late")),
+        start_append(on_time, posixpath.join(base, "trips"), posixpath.join(base, "checkpoint-trips")),
+    ]
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(posixpath.join(base, "late"))
 
 
