@@ -121,3 +121,6 @@ def test_sql_statements(spark, folder):
     assert_same(la.drop_short_rows(spark, folder), con, la.DROP_SHORT_ROWS_SQL)
     assert_same(la.reject_field_count_summary(spark, folder), con, la.REJECT_FIELD_COUNT_SUMMARY_SQL)
     assert_same(la.redelivered_files(spark, folder), con, la.REDELIVERED_FILES_SQL)
+    assert_same(la.split_fields(spark, folder), con, la.SPLIT_FIELDS_SQL)
+    assert_same(la.unparseable_time_by_file(spark, folder), con, la.UNPARSEABLE_TIME_BY_FILE_SQL)
+    assert_same(la.late_arrival_audit(spark, folder), con, la.LATE_ARRIVAL_AUDIT_SQL)
