@@ -42,10 +42,11 @@ def _unicode_space_chars() -> str:
     return "".join(chr(cp) for cp in range(sys.maxunicode + 1) if chr(cp).isspace() and chr(cp) != " ")
 
 
-_DIGITS_FROM, _DIGITS_TO = _unicode_digit_map()
+DIGITS_FROM, DIGITS_TO = _unicode_digit_map()
 SPACE_CHARS = _unicode_space_chars()
-_TRANSLATE_FROM = _DIGITS_FROM + SPACE_CHARS
-_TRANSLATE_TO = _DIGITS_TO + " " * len(SPACE_CHARS)
+# Characters mapped before the number patterns apply, and what they become.
+TRANSLATE_FROM = DIGITS_FROM + SPACE_CHARS
+TRANSLATE_TO = DIGITS_TO + " " * len(SPACE_CHARS)
 
 _D = r"[0-9]+(?:_[0-9]+)*"
 INT_PATTERN = rf"^ *[+-]?{_D} *$"
@@ -61,7 +62,7 @@ _NEEDS_TRANSLATE = r"[^\x21-\x7e]"
 def normalize_number_text(text: Column) -> Column:
     """Map non-ASCII digits to ASCII digits and any white space to a plain space."""
     return F.when(
-        text.rlike(_NEEDS_TRANSLATE), F.translate(text, _TRANSLATE_FROM, _TRANSLATE_TO)
+        text.rlike(_NEEDS_TRANSLATE), F.translate(text, TRANSLATE_FROM, TRANSLATE_TO)
     ).otherwise(text)
 
 

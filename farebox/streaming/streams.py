@@ -32,7 +32,7 @@ from farebox.functions.money import revenue
 from farebox.functions.times import wallclock_or_null
 from farebox.operators.loading import is_kept, project_trips, table_lines, with_fields
 from farebox.operators.trips import with_pickup
-from farebox.plans.line_audits import first_arrivals
+from farebox.plans.line_audits import KEPT_LINES_SQL, PROJECT_TRIPS_SQL, first_arrivals
 from farebox.schema import LINE_SCHEMA, TRIP_SCHEMA
 from farebox.session import work_dir
 from farebox.sources.tables import table_path
@@ -103,6 +103,10 @@ def stream_trip_lines_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# The trip table a stream of all trip_lines rows leaves behind.
+STREAM_TRIP_LINES_TO_TABLE_SQL = PROJECT_TRIPS_SQL
+
+
 def late_split(lines: DataFrame, first_arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Kept lines split into (late, on time) by pickup more than a day before the file's first arrival.
 
@@ -132,12 +136,31 @@ def stream_late_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(posixpath.join(base, "late"))
 
 
+# Kept lines picked up more than a day before their file's first arrival.
+STREAM_LATE_TRIP_QUARANTINE_SQL = f"""WITH {KEPT_LINES_SQL},
+arrivals AS (SELECT file_path, min(arrived_at) AS first_arrived_at FROM landing_files GROUP BY file_path),
+timed AS (
+  SELECT file_path, line_no,
+         CASE WHEN regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+              THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S') END AS pickup_ts
+  FROM kept_lines)
+SELECT t.file_path, t.line_no, t.pickup_ts, a.first_arrived_at
+FROM timed t JOIN arrivals a ON t.file_path = a.file_path
+WHERE t.pickup_ts < a.first_arrived_at - INTERVAL 24 HOURS"""
+
+
 def first_seen_lines(lines: DataFrame) -> DataFrame:
     """Data lines emitted only the first time their text is seen (state: every text seen)."""
     data = lines.where(F.col("line_no") > 1).select(F.regexp_replace("line", r"\r$", "").alias("line"))
     return data.dropDuplicates(["line"])
 
 
+# Each data-line text once.
+STREAM_DEDUPE_LINES_SQL = (
+    "SELECT DISTINCT regexp_replace(line, '\\r$', '') AS line FROM trip_lines WHERE line_no > 1"
+)
+
+
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``trip_lines`` keeping each line text once; returns the distinct texts."""
     out = work_dir(spark, "stream-dedupe")

@@ -124,3 +124,7 @@ def test_sql_statements(spark, folder):
     assert_same(la.split_fields(spark, folder), con, la.SPLIT_FIELDS_SQL)
     assert_same(la.unparseable_time_by_file(spark, folder), con, la.UNPARSEABLE_TIME_BY_FILE_SQL)
     assert_same(la.late_arrival_audit(spark, folder), con, la.LATE_ARRIVAL_AUDIT_SQL)
+    assert_same(la.project_trips_from_lines(spark, folder), con, la.PROJECT_TRIPS_SQL)
+    assert_same(la.cast_int_or_null(spark, folder), con, la.CAST_INT_OR_NULL_SQL)
+    assert_same(la.cast_double_or_null(spark, folder), con, la.CAST_DOUBLE_OR_NULL_SQL)
+    assert_same(la.repeated_line_audit(spark, folder), con, la.REPEATED_LINE_AUDIT_SQL)

@@ -211,3 +211,10 @@ def test_sampled_revenue_close_for_large_groups(spark, data_root):
             assert abs(estimate[code] - revenue) <= 0.05 * abs(revenue), code
             checked += 1
     assert checked >= 1
+
+
+def test_line_streams_match_sql(spark, folder):
+    con = duck(folder)
+    assert_same(streams.stream_trip_lines_to_table(spark, folder), con, streams.STREAM_TRIP_LINES_TO_TABLE_SQL)
+    assert_same(streams.stream_late_trip_quarantine(spark, folder), con, streams.STREAM_LATE_TRIP_QUARANTINE_SQL)
+    assert_same(streams.stream_dedupe_lines(spark, folder), con, streams.STREAM_DEDUPE_LINES_SQL)
