@@ -26,3 +26,16 @@ def sampled_revenue_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """``cell_x, cell_y, trips_estimate`` of cells with more than 1% of located pickups."""
     return estimates.heavy_hitter_cells(trip_records(spark, data_dir), share=0.01)
+
+
+# The cells holding more than 1% of located pickups, with their exact counts.
+HEAVY_HITTER_PICKUP_CELLS_SQL = """
+WITH cells AS (
+  SELECT CAST(floor(pickup_longitude * 100) AS BIGINT) AS cell_x,
+         CAST(floor(pickup_latitude * 100) AS BIGINT) AS cell_y, count(*) AS trips
+  FROM trip_records
+  WHERE isfinite(pickup_longitude) AND isfinite(pickup_latitude)
+    AND NOT (pickup_longitude = 0 AND pickup_latitude = 0)
+  GROUP BY 1, 2)
+SELECT cell_x, cell_y, CAST(trips AS DOUBLE) AS trips_estimate
+FROM cells WHERE trips > 0.01 * (SELECT sum(trips) FROM cells)"""

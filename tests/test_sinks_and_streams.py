@@ -218,3 +218,12 @@ def test_line_streams_match_sql(spark, folder):
     assert_same(streams.stream_trip_lines_to_table(spark, folder), con, streams.STREAM_TRIP_LINES_TO_TABLE_SQL)
     assert_same(streams.stream_late_trip_quarantine(spark, folder), con, streams.STREAM_LATE_TRIP_QUARANTINE_SQL)
     assert_same(streams.stream_dedupe_lines(spark, folder), con, streams.STREAM_DEDUPE_LINES_SQL)
+
+
+def test_heavy_hitters_match_sql(spark, folder):
+    from farebox.plans import estimates as plans_estimates
+
+    assert_same(
+        plans_estimates.heavy_hitter_pickup_cells(spark, folder), duck(folder),
+        plans_estimates.HEAVY_HITTER_PICKUP_CELLS_SQL,
+    )
