@@ -90,6 +90,9 @@ def load_trips(
 ) -> LoadReport:
     """Load every file under ``root`` matching ``pattern``; see the module docstring.
 
+    ``root`` is a folder or a glob such as ``s3a://bucket/trips/*.csv``; file paths
+    in the rejects are relative to its fixed folder.
+
     ``tap_dir`` asks for a JSON text copy of the loaded records (all of them, or
     a ``tap_fraction`` sample) for inspection.
     """

@@ -51,10 +51,19 @@ def _starts_file(first_split_paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
 _starts_file_flag = _starts_file.asNondeterministic()
 
 
+def glob_base(root: str) -> str:
+    """The fixed folder in front of any glob characters of ``root`` (``root`` itself if none)."""
+    cut = min((i for i, ch in enumerate(root) if ch in "*?[{"), default=-1)
+    if cut < 0:
+        return root
+    return root[: root.rfind("/", 0, cut)] or "/"
+
+
 def root_path(spark: SparkSession, root: str) -> str:
-    """The path part (no scheme or authority) of ``root`` as the file system qualifies it."""
+    """The path part (no scheme or authority) of ``root``'s fixed folder, as the file
+    system qualifies it; file paths are reported relative to it."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+    path = jvm.org.apache.hadoop.fs.Path(glob_base(root))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.makeQualified(path).toUri().getPath().rstrip("/")
 

@@ -385,3 +385,15 @@ def test_incremental_load_stopped_midway_and_restarted(spark, folder, scratch_di
     assert table.count() == len(good)
     assert table.exceptAll(load.project_trips(load.split_data_lines(load.landing_lines(spark, root)).where(
         load.is_kept()))).count() == 0
+
+
+def test_load_from_an_input_glob(spark, folder, scratch_dir):
+    root, files = folder
+    good, _ = _expected({k: v for k, v in files.items() if k.startswith("landing/") and k.count("/") == 1
+                         and k.endswith(".csv")})
+    out = os.path.join(scratch_dir, f"glob-{uuid.uuid4().hex[:8]}")
+    report = load.load_trips(spark, os.path.join(root, "landing", "*.csv"), out + "/parquet",
+                             f"glob_{uuid.uuid4().hex[:8]}", table_path=out + "/table")
+    assert report.good_rows == len(good)
+    paths = {r.file_path for r in load.file_load_summary(spark, os.path.join(root, "landing", "*.csv")).collect()}
+    assert paths == {"a.csv", "b.csv", "c.csv", "e.csv"}
