@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
 
     full = sub.add_parser("load", help="full load: replace the Parquet folder, append to the table")
-    full.add_argument("--input", required=True, help="landing folder holding the delivered files")
+    full.add_argument("--input", required=True, help="landing folder, or a glob such as bucket/trips/*.csv")
     full.add_argument("--pattern", default=DEFAULT_PATTERN, help="file-name pattern of deliveries")
     full.add_argument("--parquet-output", required=True)
     full.add_argument("--output-table", required=True)
