@@ -17,7 +17,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from farebox.sources.landing import DEFAULT_PATTERN
+from farebox.sources.landing import DEFAULT_PATTERN, glob_base
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -32,16 +32,31 @@ def _hidden(name: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
+def _statuses(fs, path):
+    """File statuses below ``path``: the files a glob matches, or everything under a folder."""
+    matched = fs.globStatus(path)
+    for status in list(matched) if matched is not None else []:
+        if status.isDirectory():
+            files = fs.listFiles(status.getPath(), True)
+            while files.hasNext():
+                yield files.next()
+        else:
+            yield status
+
+
 def list_files(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> list[tuple[str, int, dt.datetime]]:
-    """``(relative path, size, modification time)`` of every visible file below ``root``."""
+    """``(relative path, size, modification time)`` of every visible file below ``root``.
+
+    ``root`` is a folder or a glob; paths are relative to its fixed folder.
+    """
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    base = fs.makeQualified(hadoop_root).toUri().getPath().rstrip("/") + "/"
+    fs = hadoop_root.getFileSystem(conf)
+    base_path = jvm.org.apache.hadoop.fs.Path(glob_base(root))
+    base = fs.makeQualified(base_path).toUri().getPath().rstrip("/") + "/"
     found = []
-    files = fs.listFiles(hadoop_root, True)
-    while files.hasNext():
-        status = files.next()
+    for status in _statuses(fs, hadoop_root):
         path = status.getPath().toUri().getPath()
         rel = path[len(base):] if path.startswith(base) else path
         if any(_hidden(part) for part in rel.split("/")) or not fnmatch.fnmatchcase(posixpath.basename(rel), pattern):
@@ -52,5 +67,8 @@ def list_files(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -
 
 
 def input_manifest(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """``file_path, size_bytes, modified_at`` (UTC wall-clock) of the files a load of ``root`` would see."""
+    """``file_path, size_bytes, modified_at`` (UTC wall-clock) of the files a load of ``root`` would see.
+
+    ``root`` is a folder or a glob, as for the load.
+    """
     return spark.createDataFrame(list_files(spark, root, pattern), MANIFEST_SCHEMA)

@@ -397,3 +397,9 @@ def test_load_from_an_input_glob(spark, folder, scratch_dir):
     assert report.good_rows == len(good)
     paths = {r.file_path for r in load.file_load_summary(spark, os.path.join(root, "landing", "*.csv")).collect()}
     assert paths == {"a.csv", "b.csv", "c.csv", "e.csv"}
+
+
+def test_manifest_of_an_input_glob(spark, folder):
+    root, _ = folder
+    listed = {r.file_path for r in manifest.input_manifest(spark, os.path.join(root, "landing", "*.csv")).collect()}
+    assert listed == {"a.csv", "b.csv", "c.csv", "e.csv", "f_empty.csv"}
