@@ -41,9 +41,16 @@ def revenue_by(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     return trips.groupBy(*keys).agg(_trips(), _revenue())
 
 
-def revenue_by_payment_type(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Trips and revenue per payment type, optionally within ``by`` segments."""
-    return revenue_by(trips, [*by, "payment_type"])
+def revenue_by_payment_type(
+    trips: DataFrame, by: Sequence[str] = (), labels: DataFrame | None = None
+) -> DataFrame:
+    """Trips and revenue per payment type, optionally within ``by`` segments (such as
+    ``RatecodeID`` or ``month_start``) and with ``payment_label`` from ``labels``."""
+    report = revenue_by(trips, [*by, "payment_type"])
+    if labels is None:
+        return report
+    labelled = with_labels(report, labels, "payment_type", "payment_label")
+    return labelled.select(*by, "payment_type", "payment_label", "trips", "revenue")
 
 
 def with_labels(report: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
@@ -57,9 +64,7 @@ def with_labels(report: DataFrame, labels: DataFrame, key: str, label: str) -> D
 
 
 def revenue_by_payment_label(trips: DataFrame, payment_labels: DataFrame) -> DataFrame:
-    report = revenue_by_payment_type(trips)
-    labelled = with_labels(report, payment_labels, "payment_type", "payment_label")
-    return labelled.select("payment_type", "payment_label", "trips", "revenue")
+    return revenue_by_payment_type(trips, labels=payment_labels)
 
 
 def revenue_by_payment_and_ratecode(trips: DataFrame, rate_codes: DataFrame) -> DataFrame:
@@ -90,16 +95,20 @@ def trips_per(trips: DataFrame, grain: str) -> DataFrame:
     return with_pickup(trips).groupBy(grain).agg(_trips())
 
 
-def daily_trip_trend(trips: DataFrame) -> DataFrame:
-    return trips_per(trips, "trip_date")
+GRAINS = {"day": "trip_date", "week": "week_start", "month": "month_start"}
+
+
+def daily_trip_trend(trips: DataFrame, grain: str = "day") -> DataFrame:
+    """Trips per pickup day (or per ``week`` starting Monday, or per ``month``)."""
+    return trips_per(trips, GRAINS[grain])
 
 
 def weekly_trip_trend(trips: DataFrame) -> DataFrame:
-    return trips_per(trips, "week_start")
+    return daily_trip_trend(trips, "week")
 
 
 def monthly_trip_trend(trips: DataFrame) -> DataFrame:
-    return trips_per(trips, "month_start")
+    return daily_trip_trend(trips, "month")
 
 
 def pickups_by_hour(trips: DataFrame) -> DataFrame:
