@@ -70,3 +70,13 @@ def test_independent_of_time_zone_and_partitions(spark, trips):
         spark.conf.set("spark.sql.session.timeZone", old_zone)
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert before == after
+
+
+def test_revenue_segments_with_labels(spark, trips, data_root):
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "payment_labels.parquet"))
+    segmented = reports.revenue_by_payment_type(trips, by=["RatecodeID"], labels=labels)
+    assert segmented.columns == ["RatecodeID", "payment_type", "payment_label", "trips", "revenue"]
+    assert _total(segmented) == trips.count()
+    by_code = {r.payment_type: r.payment_label for r in labels.collect()}
+    for r in segmented.collect():
+        assert r.payment_label == by_code.get(r.payment_type)
