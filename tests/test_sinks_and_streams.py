@@ -227,3 +227,10 @@ def test_heavy_hitters_match_sql(spark, folder):
         plans_estimates.heavy_hitter_pickup_cells(spark, folder), duck(folder),
         plans_estimates.HEAVY_HITTER_PICKUP_CELLS_SQL,
     )
+
+
+def test_month_partitioned_copy_matches_sql(spark, folder):
+    assert_same(
+        outputs.write_partitioned_by_pickup_month(spark, folder), duck(folder),
+        outputs.WRITE_PARTITIONED_BY_PICKUP_MONTH_SQL,
+    )
