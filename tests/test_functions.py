@@ -149,3 +149,17 @@ def test_cents_half_up_and_non_finite(spark):
     )
     got = [r[0] for r in df.select(cents(F.col("x")).cast("string")).collect()]
     assert got == ["2.68", "1.01", "-2.68", None, None, None, "12.30"]
+
+
+def test_relative_paths_of_object_store_uris(spark):
+    from farebox.sources.landing import glob_base, relative_path
+
+    # Made-up file locations; the bucket shares its name with the landing folder.
+    uris = ["s3a://landing/landing/2016/01/a.csv", "file:/tmp/x/landing/b.csv", "file:///tmp/x/landing/c.csv.gz"]
+    df = spark.createDataFrame([(u,) for u in uris], "u string")
+    got = [r[0] for r in df.select(relative_path(F.col("u"), "/landing")).collect()]
+    assert got[0] == "2016/01/a.csv"
+    local = [r[0] for r in df.select(relative_path(F.col("u"), "/tmp/x/landing")).collect()]
+    assert local[1:] == ["b.csv", "c.csv.gz"]
+    assert glob_base("s3a://bucket/trips/*.csv") == "s3a://bucket/trips"
+    assert glob_base("/data/landing") == "/data/landing"
