@@ -9,7 +9,7 @@ table, with a chance of over 99.9 %.
 Documents with equal sets are one node from the start. Nodes that share a bucket are compared
 with the bucket's hubs, the nodes that meet the most others, never all with all: a pair is
 compared only while its ends are in different groups. Hubs leave a bucket once all its nodes
-are compared with them, and the number of hubs doubles each round, until every bucket is either one
+are compared with them, and the number of hubs grows each round, until every bucket is either one
 group or fully compared. Each comparison reads both whole texts.
 """
 
@@ -30,6 +30,7 @@ ship_by_value(__name__)
 
 SHINGLE, MIN_PERCENT = 5, 75
 COLLECTIONS, COLLECTION_HASHES = 18, 3
+HUB_PARTS = 256
 _SEEDS = mixed(np.arange(1000, 1000 + COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
 _LEFT, _RIGHT = np.triu_indices(COLLECTIONS, 1)
@@ -82,21 +83,39 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs whose shingle sets are similar enough."""
-    for whole in batches:
-        for batch in grouped([whole], "text_a"):
-            for k in range(0, batch.num_rows, 200):
-                part = batch.slice(k, 200)
-                # Pairs with the same hub follow each other, so its text is read once.
-                hubs, number = np.unique(part.column("a").to_numpy(), return_index=True)
-                hub_sets = dict(zip(hubs, _shingle_sets(part.column("text_a").take(pa.array(number))), strict=True))
-                similar = []
-                for hub, other in zip(part.column("a").to_pylist(), _shingle_sets(part.column("text_b")), strict=True):
-                    own = hub_sets[hub]
-                    at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-                    both = int((own[at] == other).sum())
-                    similar.append(100 * both >= MIN_PERCENT * (len(own) + len(other) - both))
-                yield part.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+    """The pairs whose shingle sets are similar enough. Each hub's own text (b is null) precedes its pairs."""
+    own = None
+    for batch in grouped(batches):
+        links = []
+        others = batch.column("b").to_pylist()
+        for hub, other, shingles in zip(batch.column("a").to_pylist(), others, _shingle_sets(batch.column("text")), strict=True):
+            if other is None:
+                own = shingles
+                continue
+            at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+            both = int((own[at] == shingles).sum())
+            if 100 * both >= MIN_PERCENT * (len(own) + len(shingles) - both):
+                links.append((hub, other))
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], names=["a", "b"])
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links among ``pairs`` (hub a, node b), from whole texts (node, text).
+
+    A hub with many pairs is dealt out in up to ``HUB_PARTS`` parts, each with a copy of its text.
+    """
+    dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(HUB_PARTS)))
+    hubs = dealt.select("a", "part").distinct().withColumn("b", F.lit(None).cast("long"))
+    return (
+        dealt.join(texts.select(F.col("node").alias("b"), "text"), "b")
+        .select("a", "part", "b", "text")
+        .union(hubs.join(texts.select(F.col("node").alias("a"), "text"), "a").select("a", "part", "b", "text"))
+        .repartition("a", "part")
+        .sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
+        .select("a", "b", "text")
+        .mapInArrow(_confirm, "a long, b long")
+    )
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -107,7 +126,6 @@ def connected(links: DataFrame) -> DataFrame:
     rounds, and each round writes its links to the shared folder.
     """
     links = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct(), "links")
-    state = None
     while True:
         both = links.union(links.select("v", "u"))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -121,12 +139,10 @@ def connected(links: DataFrame) -> DataFrame:
             .distinct()
         )
         links = stored(small, "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                links.select("v", "v").distinct()
-            )
-        state = now
+        # Done when every node has one link to a node that has none itself.
+        roots = links.select(F.col("v").alias("u")).distinct()
+        if links.select("u").union(roots).groupBy("u").count().where("count > 1").isEmpty():
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots.select("u", "u"))
 
 
 def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
@@ -174,20 +190,14 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
             .select("a", F.col("node").alias("b"))
             .distinct()
         )
-        found = stored(
-            pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirm, "a long, b long"),
-            "confirmed",
-        )
+        found = stored(confirmed(pairs, texts), "confirmed")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = connected(links)
         members = current.join(hubs.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").select(
             "key", "node", "met", "n_shingles"
         )
-        hubs_per_bucket *= 2
+        hubs_per_bucket *= 8
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
