@@ -6,11 +6,12 @@ documents get ``COLLECTIONS`` small collections of ``COLLECTION_HASHES`` minhash
 that share three quarters of their shingles agree in at least two collections, and so meet in a
 table, with a chance of over 99.9 %.
 
-Documents with equal sets are one node from the start. Nodes that share a bucket are compared
-with the bucket's hubs, the nodes that meet the most others, never all with all: a pair is
-compared only while its ends are in different groups. Hubs leave a bucket once all its nodes
-are compared with them, and the number of hubs grows each round, until every bucket is either one
-group or fully compared. Each comparison reads both whole texts.
+Documents with equal sets are one node from the start. In a bucket of up to eight nodes all pairs
+are compared. In a larger one every node is compared with the bucket's hub, at first the node that
+meets the most others, and its links join nodes to groups; while that finds links, buckets that
+still hold several groups get another hub. So the work grows with the number of nodes and not with
+the square of a group, and a link inside a large bucket can only be lost if neither of its ends is
+ever a hub and no other links connect them. Each comparison reads both whole texts.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox._udf import ship_by_value
@@ -31,6 +32,7 @@ ship_by_value(__name__)
 SHINGLE, MIN_PERCENT = 5, 75
 COLLECTIONS, COLLECTION_HASHES = 18, 3
 HUB_PARTS = 256
+SMALL_BUCKET, HUBS_PER_NODE = 8, 4
 _SEEDS = mixed(np.arange(1000, 1000 + COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
 _LEFT, _RIGHT = np.triu_indices(COLLECTIONS, 1)
@@ -165,39 +167,49 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
         ).select("node", "met", "n_shingles", "text"),
         "bucket-texts",
     )
-    members = members.join(texts.select("node", "met", "n_shingles").distinct(), "node").select("key", "node", "met", "n_shingles")
-    links, groups, hubs_per_bucket = None, None, 1
-    while True:
-        grouped_members = members.withColumn("component", F.col("node")) if groups is None else (
-            members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        )
-        open_keys = grouped_members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        current = stored(grouped_members.join(open_keys, "key", "left_semi"), "open-buckets")
-        slot = F.pmod(F.xxhash64("node", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
-        hubs = stored(
-            current.groupBy("key", slot.alias("slot"))
-            .agg(F.max(F.struct("met", "node", "component", "n_shingles")).alias("hub"))
-            .select("key", F.col("hub.node").alias("a"), F.col("hub.component").alias("hub_component"), F.col("hub.n_shingles").alias("hub_size")),
-            "hubs",
-        )
-        if hubs.isEmpty():
-            return groups
-        # Sets of too different size cannot be similar enough.
-        near = F.least("hub_size", "n_shingles") * 100 >= F.greatest("hub_size", "n_shingles") * MIN_PERCENT
-        pairs = (
-            current.join(hubs, "key")
-            .where((F.col("component") != F.col("hub_component")) & near)
-            .select("a", F.col("node").alias("b"))
-            .distinct()
-        )
-        found = stored(confirmed(pairs, texts), "confirmed")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            groups = connected(links)
-        members = current.join(hubs.select("key", F.col("a").alias("node")), ["key", "node"], "left_anti").select(
-            "key", "node", "met", "n_shingles"
-        )
-        hubs_per_bucket *= 8
+    members = stored(members.join(texts.select("node", "met", "n_shingles").distinct(), "node"), "bucket-members")
+    small = members.where(F.col("size") <= SMALL_BUCKET)
+    large = members.where(F.col("size") > SMALL_BUCKET)
+    found = stored(confirmed(_all_pairs(small).union(_hub_pairs(large, F.col("met"))).distinct(), texts), "confirmed")
+    links, groups, turn = found, None, 0
+    while not found.isEmpty():
+        groups, turn = connected(links), turn + 1
+        large = large.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        still_open = large.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        large = stored(large.join(still_open.select("key"), "key", "left_semi"), "open-buckets")
+        found = stored(confirmed(_hub_pairs(large, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
+        links = links.union(found)
+    return groups
+
+
+def _near_sizes(a: str, b: str) -> Column:
+    """Sets of too different size cannot be similar enough."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_PERCENT
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Every pair that meets in a small bucket: a and b."""
+    other = members.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("size_a"))
+    return members.join(other, "key").where((F.col("a") < F.col("node")) & _near_sizes("size_a", "n_shingles")).select("a", F.col("node").alias("b")).distinct()
+
+
+def _hub_pairs(members: DataFrame, priority: Column) -> DataFrame:
+    """Pairs of a node (b) and the hubs (a) of its buckets, the highest by ``priority``, in other groups.
+
+    A node keeps the ``HUBS_PER_NODE`` hubs it shares most buckets with: the likeliest links.
+    """
+    if "component" not in members.columns:
+        members = members.withColumn("component", F.col("node"))
+    hubs = members.groupBy("key").agg(F.max(F.struct(priority.alias("p"), "node", "component", "n_shingles")).alias("hub"))
+    hubs = hubs.select("key", F.col("hub.node").alias("a"), F.col("hub.component").alias("hub_component"), F.col("hub.n_shingles").alias("hub_size"))
+    shared = (
+        members.join(hubs, "key")
+        .where((F.col("component") != F.col("hub_component")) & _near_sizes("hub_size", "n_shingles"))
+        .groupBy("node", "a")
+        .agg(F.count("*").alias("buckets"))
+    )
+    likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("buckets"), "a"))
+    return shared.withColumn("place", likeliest).where(F.col("place") <= HUBS_PER_NODE).select("a", F.col("node").alias("b"))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
