@@ -9,7 +9,7 @@ table, with a chance of over 99.9 %.
 Documents with equal sets are one node from the start. In a bucket of up to eight nodes all pairs
 are compared. In a larger one every node is compared with the bucket's hub, at first the node that
 meets the most others, and its links join nodes to groups; while that finds links, buckets that
-still hold several groups get another hub. So the work grows with the number of nodes and not with
+hold several groups get other hubs. So the work grows with the number of nodes and not with
 the square of a group, and a link inside a large bucket can only be lost if neither of its ends is
 ever a hub and no other links connect them. Each comparison reads both whole texts.
 """
@@ -32,7 +32,7 @@ ship_by_value(__name__)
 SHINGLE, MIN_PERCENT = 5, 75
 COLLECTIONS, COLLECTION_HASHES = 18, 3
 HUB_PARTS = 256
-SMALL_BUCKET, HUBS_PER_NODE = 8, 4
+SMALL_BUCKET, HUBS_PER_NODE, TURN_SHARE = 8, 4, 8
 _SEEDS = mixed(np.arange(1000, 1000 + COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
 _LEFT, _RIGHT = np.triu_indices(COLLECTIONS, 1)
@@ -174,10 +174,10 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
     links, groups, turn = found, None, 0
     while not found.isEmpty():
         groups, turn = connected(links), turn + 1
-        large = large.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        still_open = large.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        large = stored(large.join(still_open.select("key"), "key", "left_semi"), "open-buckets")
-        found = stored(confirmed(_hub_pairs(large, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
+        # Every turn looks at another share of the large buckets; a pair meets in many of them.
+        share = large.where(F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(TURN_SHARE)) == 0)
+        named = share.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        found = stored(confirmed(_hub_pairs(named, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
         links = links.union(found)
     return groups
 
