@@ -85,11 +85,11 @@ def _steps(count, least: float):
     return F.floor(F.log(count / F.lit(least)) / F.lit(math.log(STEP)) + 1e-9) + 1
 
 
-def _slots(entries: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Segment of each n-gram, and its bits there (one row per n-gram)."""
-    bits = mixed(entries)[:, None] >> (np.arange(PROBES, dtype=np.uint64) * np.uint64(16))
-    spread = mixed(bits + np.arange(PROBES, dtype=np.uint64))
-    return spread % np.uint64(SEGMENT_BYTES * 8)
+def _slots(entries: np.ndarray) -> np.ndarray:
+    """The bits of each entry within its segment, one row per entry."""
+    hashes = mixed(entries)
+    stride = (hashes >> np.uint64(32)) | np.uint64(1)
+    return (hashes[:, None] + np.arange(PROBES, dtype=np.uint64) * stride[:, None]) & np.uint64(SEGMENT_BYTES * 8 - 1)
 
 
 def _segment(grams: np.ndarray, segments: int) -> np.ndarray:
@@ -111,7 +111,7 @@ def _build(segments: int):
         grams = np.repeat(group.column("gram").to_numpy().view(np.uint64), steps)
         number = np.arange(len(grams)) - np.repeat(np.cumsum(steps) - steps, steps)
         bits = np.zeros(SEGMENT_BYTES * 8, np.uint8)
-        bits[_slots(_at_step(grams, number), segments).ravel()] = 1
+        bits[_slots(_at_step(grams, number)).ravel()] = 1
         return pa.table({"segment": group.column("segment")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
     return place, fill
@@ -131,7 +131,7 @@ class BloomCounts:
         offset = _segment(grams, self.segments) * (SEGMENT_BYTES * 8)
         step = 0
         while len(left):
-            slots = _slots(_at_step(grams[left], step), self.segments).astype(np.int64) + offset[left, None]
+            slots = _slots(_at_step(grams[left], step)).astype(np.int64) + offset[left, None]
             held = ((self.bits[slots >> 3] >> (7 - (slots & 7))) & 1).all(axis=1)
             left = left[held]
             step += 1
