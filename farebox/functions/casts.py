@@ -49,13 +49,13 @@ TRANSLATE_FROM = DIGITS_FROM + SPACE_CHARS
 TRANSLATE_TO = DIGITS_TO + " " * len(SPACE_CHARS)
 
 _D = r"[0-9]+(?:_[0-9]+)*"
-INT_PATTERN = rf"^ *[+-]?{_D} *$"
-FLOAT_PATTERN = rf"(?i)^ *[+-]?(?:(?:{_D}(?:\.(?:{_D})?)?|\.{_D})(?:e[+-]?{_D})?|inf|infinity) *$"
-NAN_PATTERN = r"(?i)^ *[+-]?nan *$"
+INT_PATTERN = rf"^ *[+-]?{_D} *\z"
+FLOAT_PATTERN = rf"(?i)^ *[+-]?(?:(?:{_D}(?:\.(?:{_D})?)?|\.{_D})(?:e[+-]?{_D})?|inf|infinity) *\z"
+NAN_PATTERN = r"(?i)^ *[+-]?nan *\z"
 
 # Plain ASCII text that needs no normalisation: the common case on real data.
-_PLAIN_INT = r"^-?[0-9]{1,18}$"
-_PLAIN_DECIMAL = r"^-?[0-9]{1,15}(?:\.[0-9]{1,15})?$"
+_PLAIN_INT = r"^-?[0-9]{1,18}\z"
+_PLAIN_DECIMAL = r"^-?[0-9]{1,15}(?:\.[0-9]{1,15})?\z"
 _NEEDS_TRANSLATE = r"[^\x21-\x7e]"
 
 
@@ -74,7 +74,7 @@ def int_or_null(text: Column) -> Column:
     """``bigint`` value of integer text, NULL when it is not an integer."""
     norm = normalize_number_text(text)
     slow = F.when(norm.rlike(INT_PATTERN), _strip_separators(norm).try_cast("bigint"))
-    return F.when(text.rlike(_PLAIN_INT), text.cast("bigint")).otherwise(slow)
+    return F.when(text.rlike(_PLAIN_INT), text.try_cast("bigint")).otherwise(slow)
 
 
 def double_or_null(text: Column) -> Column:
@@ -84,4 +84,4 @@ def double_or_null(text: Column) -> Column:
         F.when(norm.rlike(FLOAT_PATTERN), _strip_separators(norm).try_cast("double"))
         .when(norm.rlike(NAN_PATTERN), F.lit(float("nan")))
     )
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.cast("double")).otherwise(slow)
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(slow)

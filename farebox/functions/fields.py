@@ -31,7 +31,7 @@ QUOTED_PATTERN = r'(?s)^"((?:[^"]++|"")*+)"?(.*)$'
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return, left by files written with CRLF ends."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _unquote(token: Column) -> Column:

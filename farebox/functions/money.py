@@ -29,7 +29,10 @@ def cents(amount: Column) -> Column:
 def revenue(amount: Column | str = "total_amount") -> Column:
     """Aggregate: the sum of ``amount`` in cents, as a double."""
     c = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(cents(c)).cast("double")
+    exact = F.sum(cents(c)).cast("double")
+    # Amounts too large for the decimal type are whole cents anyway; they add up as doubles.
+    huge = F.sum(F.when(is_finite(c) & cents(c).isNull(), c))
+    return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)
 
 
 def finite_or_null(c: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALLCLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def wallclock_or_null(text: Column) -> Column:
@@ -24,6 +24,11 @@ def wallclock_or_null(text: Column) -> Column:
     return F.when(text.rlike(WALLCLOCK_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one wall-clock time to another, whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("bigint")
+
+
 def pickup_ts(col: str = "tpep_pickup_datetime") -> Column:
     return wallclock_or_null(F.col(col)).alias("pickup_ts")
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.money import finite_or_null, is_finite
-from farebox.functions.times import iso_weekday, wallclock_or_null
+from farebox.functions.times import iso_weekday, seconds_between, wallclock_or_null
 from farebox.operators.trips import with_pickup
 
 # Pickups inside this box count as city pickups for clustering; points far
@@ -151,7 +151,7 @@ def _band(value, width: float):
 def _bands(trips: DataFrame) -> DataFrame:
     pickup = wallclock_or_null(F.col("tpep_pickup_datetime"))
     dropoff = wallclock_or_null(F.col("tpep_dropoff_datetime"))
-    minutes = F.timestamp_diff("SECOND", pickup, dropoff) / 60.0
+    minutes = seconds_between(pickup, dropoff) / 60.0
     return trips.withColumns(
         {
             "distance_band": _band(finite_or_null(F.col("trip_distance")), DISTANCE_BAND_MILES),
@@ -205,10 +205,12 @@ def fare_anomalies(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
         if level != 3:
             wanted = wanted & (F.col("peers") >= min_peers)
         level_stats = stats.where(wanted).select(
-            *used,
+            *[F.col(c).alias(f"{c}_of_{level}") for c in used],
             *[F.col(c).alias(f"{c}_{level}") for c in ("peers", "expected_fare", "spread")],
         )
-        scored = scored.join(level_stats, used, "left")
+        # A missing rate code is a group like any other.
+        same = [F.col(c).eqNullSafe(F.col(f"{c}_of_{level}")) for c in used]
+        scored = scored.join(level_stats, same, "left")
 
     def pick(name: str):
         return (

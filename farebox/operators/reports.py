@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.money import finite_or_null, revenue
-from farebox.functions.times import wallclock_or_null
+from farebox.functions.times import seconds_between, wallclock_or_null
 from farebox.operators.trips import with_pickup
 
 
@@ -274,7 +274,7 @@ def trip_duration_by_hour(trips: DataFrame) -> DataFrame:
     timed = with_pickup(trips).withColumn(
         "dropoff_ts", wallclock_or_null(F.col("tpep_dropoff_datetime"))
     ).where(F.col("dropoff_ts").isNotNull() & (F.col("dropoff_ts") >= F.col("pickup_ts")))
-    seconds = F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("dropoff_ts"))
+    seconds = seconds_between(F.col("pickup_ts"), F.col("dropoff_ts"))
     return (
         timed.withColumn("seconds", seconds)
         .groupBy("pickup_hour")

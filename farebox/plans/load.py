@@ -35,7 +35,7 @@ from farebox.operators.loading import (
 )
 from farebox.schema import EXPECTED_HEADER, TRIP_SCHEMA
 from farebox.sinks.writers import append_table, record_tap, write_parquet, write_table
-from farebox.sources.landing import DEFAULT_PATTERN, flag_first_lines
+from farebox.sources.landing import DEFAULT_PATTERN, scan_lines_flagged
 
 
 @dataclass(frozen=True)
@@ -47,27 +47,12 @@ class LoadReport:
     bad_rows: int
 
 
-def list_landing_files(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> list[str]:
-    """The files a load of ``root`` would read, listed once so every pass sees the same set."""
-    return sorted(
-        spark.read.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .load(root)
-        .inputFiles()
-    )
-
+def landing_lines(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """``file_path, line, is_first, fields, n_fields`` for every line of the landing folder.
 
-def landing_lines(
-    spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN, files: list[str] | None = None
-) -> DataFrame:
-    """``file_path, line, is_first, fields, n_fields`` for every line of the landing folder."""
-    reader = spark.read.format("text").option("lineSep", "\n")
-    if files:
-        raw = reader.load(files)
-    else:
-        raw = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).load(root)
-    return flag_first_lines(raw, root, with_fields=True)
+    The files are listed once, here: every pass over the result reads the same set, whatever lands later.
+    """
+    return scan_lines_flagged(spark, root, pattern, with_fields=True)
 
 
 def split_data_lines(lines: DataFrame) -> DataFrame:
@@ -96,8 +81,8 @@ def load_trips(
     ``tap_dir`` asks for a JSON text copy of the loaded records (all of them, or
     a ``tap_fraction`` sample) for inspection.
     """
-    files = list_landing_files(spark, root, pattern)
-    split = split_data_lines(landing_lines(spark, root, pattern, files))
+    lines = landing_lines(spark, root, pattern)
+    split = split_data_lines(lines)
     kept_flag = is_kept()
     counts = Observation(f"line_counts_{uuid.uuid4().hex}")
     observed = split.observe(
@@ -117,7 +102,7 @@ def load_trips(
     if tap_dir is not None:
         record_tap(written, tap_dir, tap_fraction)
     append_table(written, table, table_path)
-    return LoadReport(len(files), int(stats.get("good_rows", 0)), int(stats.get("bad_rows", 0)))
+    return LoadReport(len(lines.inputFiles()), int(stats.get("good_rows", 0)), int(stats.get("bad_rows", 0)))
 
 
 def run_with_retry(job: Callable[[], LoadReport], retries: int = 1, delay_seconds: float = 300.0) -> LoadReport:

@@ -75,7 +75,8 @@ _URI_HEAD = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 def relative_path(file_uri: Column, root: str) -> Column:
     """Path of a scanned file relative to the landing folder whose path part is ``root``."""
     prefix = root.rstrip("/") + "/"
-    path = F.regexp_replace(file_uri, _URI_HEAD, "")
+    # File URIs escape spaces and other characters; a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.regexp_replace(file_uri, _URI_HEAD, ""), F.lit("+"), F.lit("%2B")))
     tail = path.substr(F.lit(len(prefix) + 1), F.lit(2**31 - 1))
     return F.when(path.startswith(prefix), tail).otherwise(file_uri)
 

@@ -29,14 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions.money import revenue
-from farebox.functions.times import wallclock_or_null
+from farebox.functions.times import seconds_between, wallclock_or_null
 from farebox.operators.loading import is_kept, project_trips, table_lines, with_fields
 from farebox.operators.trips import with_pickup
 from farebox.plans.line_audits import KEPT_LINES_SQL, PROJECT_TRIPS_SQL, first_arrivals
 from farebox.schema import LINE_SCHEMA, TRIP_SCHEMA
 from farebox.session import work_dir
 from farebox.sources.tables import table_path
-from farebox.streaming.incremental import upsert_partitions
+from farebox.streaming.incremental import FILE_AGE_LIMIT, upsert_partitions
 
 LATE_AFTER = "24 hours"
 
@@ -74,12 +74,12 @@ def stream_source(path: str) -> str:
 
 def stream_trip_rows(spark: SparkSession, path: str) -> DataFrame:
     """Trip rows of the Parquet table at ``path`` as a stream."""
-    return spark.readStream.schema(TRIP_SCHEMA).parquet(stream_source(path))
+    return spark.readStream.schema(TRIP_SCHEMA).option("maxFileAge", FILE_AGE_LIMIT).parquet(stream_source(path))
 
 
 def stream_line_rows(spark: SparkSession, path: str) -> DataFrame:
     """Raw delivery lines (``file_path, line_no, line``) of the Parquet table at ``path`` as a stream."""
-    return spark.readStream.schema(LINE_SCHEMA).parquet(stream_source(path))
+    return spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", FILE_AGE_LIMIT).parquet(stream_source(path))
 
 
 # --- loading lines -----------------------------------------------------------------------
@@ -151,7 +151,7 @@ WHERE t.pickup_ts < a.first_arrived_at - INTERVAL 24 HOURS"""
 
 def first_seen_lines(lines: DataFrame) -> DataFrame:
     """Data lines emitted only the first time their text is seen (state: every text seen)."""
-    data = lines.where(F.col("line_no") > 1).select(F.regexp_replace("line", r"\r$", "").alias("line"))
+    data = lines.where(F.col("line_no") > 1).select(F.regexp_replace("line", r"\r\z", "").alias("line"))
     return data.dropDuplicates(["line"])
 
 
@@ -203,11 +203,11 @@ def _epoch() -> F.Column:
 
 def _as_instant(wallclock: F.Column) -> F.Column:
     """A wall-clock time as the instant with the same UTC reading, for event-time operators."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", _epoch(), wallclock))
+    return F.timestamp_seconds(seconds_between(_epoch(), wallclock))
 
 
 def _as_wallclock(instant: F.Column) -> F.Column:
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), _epoch())
+    return _epoch() + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
 def hourly_pickups_windowed(trips: DataFrame, lateness: str = "2 hours") -> DataFrame:

@@ -15,7 +15,10 @@ from farebox.functions import (
     split_csv_fields,
     wallclock_or_null,
 )
-from farebox.functions.money import cents
+from farebox.functions.fields import strip_cr
+from farebox.functions.money import cents, revenue
+from farebox.functions.times import seconds_between
+from farebox.sources.landing import relative_path
 
 
 def python_int(text: str):
@@ -163,3 +166,40 @@ def test_relative_paths_of_object_store_uris(spark):
     assert local[1:] == ["b.csv", "c.csv.gz"]
     assert glob_base("s3a://bucket/trips/*.csv") == "s3a://bucket/trips"
     assert glob_base("/data/landing") == "/data/landing"
+
+
+def test_line_terminators_inside_fields_never_stop_a_conversion(spark):
+    odd = ["1\u0085", "1 ", "1\n", "1.5 ", "1\r"]
+    rows = spark.createDataFrame([(t,) for t in odd], "t string").select(int_or_null(F.col("t")), double_or_null(F.col("t"))).collect()
+    assert [tuple(r) for r in rows] == [(1, 1.0), (1, 1.0), (1, 1.0), (None, 1.5), (1, 1.0)]
+
+
+def test_time_with_trailing_line_break_is_no_time(spark):
+    text = "2016-01-01 10:00:00"
+    rows = spark.createDataFrame([(text,), (text + "\n",), (text + "\r",)], "t string").select(wallclock_or_null(F.col("t")).isNull()).collect()
+    assert [r[0] for r in rows] == [False, True, True]
+
+
+def test_only_one_carriage_return_is_removed(spark):
+    assert spark.createDataFrame([("a\r\r",)], "t string").select(strip_cr(F.col("t"))).first()[0] == "a\r"
+
+
+def test_revenue_keeps_amounts_beyond_the_decimal_type(spark):
+    amounts = spark.createDataFrame([(1e30,), (2.5,), (float("inf"),), (None,)], "total_amount double")
+    assert amounts.agg(revenue()).first()[0] == 1e30 + 2.5
+
+
+def test_seconds_between_ignores_clock_changes(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.createDataFrame([("2016-03-13 02:30:00", "2016-03-13 04:10:00")], "a string, b string")
+        seconds = times.select(seconds_between(wallclock_or_null(F.col("a")), wallclock_or_null(F.col("b")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert seconds == 6000
+
+
+def test_relative_path_is_decoded(spark):
+    uri = spark.createDataFrame([("file:/landing/my%20file+%C3%A9%25.csv",)], "u string")
+    assert uri.select(relative_path(F.col("u"), "/landing")).first()[0] == "my file+é%.csv"

@@ -403,3 +403,18 @@ def test_manifest_of_an_input_glob(spark, folder):
     root, _ = folder
     listed = {r.file_path for r in manifest.input_manifest(spark, os.path.join(root, "landing", "*.csv")).collect()}
     assert listed == {"a.csv", "b.csv", "c.csv", "e.csv", "f_empty.csv"}
+
+
+def test_load_accepts_any_file_name(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"names-{uuid.uuid4().hex[:8]}")
+    names = ["a b/my file.csv", "a b/1+1=2 50%.csv", "\u00e9t\u00e9.csv"]
+    for name in names:
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("header\n" + "1\u0085," * 18 + "9\ncut,line\n")
+    out = os.path.join(scratch_dir, f"out-{uuid.uuid4().hex[:8]}")
+    rejects = f"rejects_{uuid.uuid4().hex[:8]}"
+    report = load.load_trips(spark, root, out, f"trips_{uuid.uuid4().hex[:8]}", rejects)
+    assert (report.files, report.good_rows, report.bad_rows) == (3, 3, 3)
+    assert sorted(r.file_path for r in spark.table(rejects).collect()) == sorted(names)
