@@ -4,10 +4,11 @@
   centres with their trip counts, to guide where drivers wait;
 * ``daily_forecast``: trips per day for the next two weeks from a linear
   trend plus a day-of-week effect fitted on the daily series;
-* ``tip_model``: a linear model of the tip of card-paid trips from fare,
-  distance, pickup hour, weekday and place, scored on held-out trips;
+* ``fit_tips`` and ``with_expected_tip``: a linear model of the tip of card-paid
+  trips from fare, distance, pickup hour, weekday and place; ``tip_model``
+  measures it on held-out trips;
 * ``fare_anomalies``: each trip's fare against the typical fare of trips like
-  it (same rate code, distance band and duration band), as a robust z-score.
+  it (distance band, duration band, rate code), as a robust z-score.
 
 Training data for k-means and the tip model is the whole qualifying table;
 Spark ML fits them with distributed passes. The forecast fits on the daily
@@ -16,38 +17,38 @@ series, one row per day.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.money import finite_or_null, is_finite
 from farebox.functions.times import iso_weekday, seconds_between, wallclock_or_null
 from farebox.operators.trips import with_pickup
 
-# Pickups inside this box count as city pickups for clustering; points far
-# outside it are meter or GPS errors.
-CITY_BOX = {"lon_min": -75.0, "lon_max": -72.0, "lat_min": 40.0, "lat_max": 42.0}
-
 
 def pickup_points(trips: DataFrame) -> DataFrame:
+    """``lon, lat`` of every pickup with a place; meters without a fix report (0, 0)."""
     lon, lat = F.col("pickup_longitude"), F.col("pickup_latitude")
-    inside = (
-        is_finite(lon)
-        & is_finite(lat)
-        & lon.between(CITY_BOX["lon_min"], CITY_BOX["lon_max"])
-        & lat.between(CITY_BOX["lat_min"], CITY_BOX["lat_max"])
-    )
-    return trips.where(inside).select(lon.alias("lon"), lat.alias("lat"))
+    located = is_finite(lon) & is_finite(lat) & ~((lon == 0) & (lat == 0))
+    return trips.where(located).select(lon.alias("lon"), lat.alias("lat"))
+
 
+def pickup_hotspots(trips: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 500) -> DataFrame:
+    """``cluster_id, center_longitude, center_latitude, trips, converged``: k-means hotspots of pickups.
 
-def pickup_hotspots(trips: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 20) -> DataFrame:
-    """``cluster_id, center_longitude, center_latitude, trips``: k-means hotspots of pickups."""
-    points = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pickup_points(trips))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(points)
+    The centres move until none moves by more than 0.0001 degrees; ``converged`` is
+    false if ``max_iter`` passes were not enough for that. No pickups give no rows.
+    """
+    places = pickup_points(trips)
+    if places.isEmpty():
+        return trips.sparkSession.createDataFrame(
+            [], "cluster_id bigint, center_longitude double, center_latitude double, trips bigint, converged boolean"
+        )
+    points = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(places)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-4, featuresCol="features", predictionCol="cluster").fit(points)
     centers = model.clusterCenters()
     assigned = model.transform(points).groupBy("cluster").agg(F.count(F.lit(1)).alias("trips"))
     lons = F.array(*[F.lit(float(c[0])) for c in centers])
@@ -57,44 +58,51 @@ def pickup_hotspots(trips: DataFrame, k: int = 12, seed: int = 7, max_iter: int
         F.element_at(lons, F.col("cluster") + 1).alias("center_longitude"),
         F.element_at(lats, F.col("cluster") + 1).alias("center_latitude"),
         "trips",
+        F.lit(model.summary.numIter < max_iter).alias("converged"),
     )
 
 
-def _daily_series(trips: DataFrame) -> DataFrame:
-    daily = with_pickup(trips).groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips"))
-    return daily
+def _history_end(daily: DataFrame) -> DataFrame:
+    """One row, ``last``: the end of the unbroken run of days that holds the most trips.
+
+    Clock errors leave single dates years away from the others; they do not move this end.
+    """
+    place = F.row_number().over(Window.orderBy("trip_date"))
+    runs = daily.withColumn("run", F.date_sub("trip_date", place)).groupBy("run")
+    ends = runs.agg(F.sum("trips").alias("trips"), F.max("trip_date").alias("last"))
+    return ends.agg(F.max_by("last", F.struct("trips", "last")).alias("last"))
 
 
-def daily_forecast(trips: DataFrame, horizon_days: int = 14, min_share_of_median: float = 0.1) -> DataFrame:
+def daily_forecast(trips: DataFrame, horizon_days: int = 14) -> DataFrame:
     """``forecast_date, weekday, trips_forecast`` for the ``horizon_days`` after the history.
 
-    The history is the days whose trips reach ``min_share_of_median`` of the
-    median day, which leaves out stray dates from clock errors. The model is
-    least squares on a day index (trend) and the weekday (one-hot).
+    The model is least squares on a day index (trend) and the weekday (one-hot). Every day
+    counts by its trips, so stray dates from clock errors hardly bend the trend. A table
+    without pickup times gives no rows.
     """
-    daily = _daily_series(trips)
-    median = daily.select(F.percentile_approx("trips", 0.5)).scalar()
-    history = daily.where(F.col("trips") >= median * min_share_of_median)
-    first = history.select(F.min("trip_date")).scalar()
-    indexed = history.select(
-        F.date_diff("trip_date", first).cast("double").alias("day_index"),
-        (iso_weekday(F.col("trip_date").cast("timestamp_ntz")) - 1).cast("double").alias("weekday_index"),
-        F.col("trips").cast("double").alias("label"),
-    )
-    encoder = OneHotEncoder(inputCols=["weekday_index"], outputCols=["weekday_vec"], dropLast=True)
-    assembler = VectorAssembler(inputCols=["day_index", "weekday_vec"], outputCol="features")
-    model = Pipeline(stages=[encoder, assembler, LinearRegression(regParam=0.0)]).fit(indexed)
-    last = history.select(F.max("trip_date").alias("last"))
-    future = last.select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead"), "last"
-    ).select(F.date_add("last", F.col("ahead")).alias("forecast_date"))
-    future = future.select(
-        "forecast_date",
-        F.date_diff("forecast_date", first).cast("double").alias("day_index"),
-        (iso_weekday(F.col("forecast_date").cast("timestamp_ntz")) - 1).cast("double").alias("weekday_index"),
-    )
-    return model.transform(future).select(
-        "forecast_date",
+    spark = trips.sparkSession
+    weekday = (iso_weekday(F.col("trip_date").cast("timestamp_ntz")) - 1).cast("double").alias("weekday_index")
+    daily = with_pickup(trips).groupBy("trip_date").agg(F.count(F.lit(1)).alias("trips")).persist()
+    try:
+        last_day = _history_end(daily).first()["last"]
+        if last_day is None:
+            return spark.createDataFrame([], "forecast_date date, weekday bigint, trips_forecast double")
+        day_index = F.date_diff("trip_date", F.lit(last_day)).cast("double").alias("day_index")
+        label = F.col("trips").cast("double")
+        encoder = OneHotEncoder(inputCols=["weekday_index"], outputCols=["weekday_vec"], dropLast=False)
+        assembler = VectorAssembler(inputCols=["day_index", "weekday_vec"], outputCol="features")
+        fit = LinearRegression(regParam=1e-6, weightCol="weight")
+        # The encoder learns the number of weekdays from the rows; a weightless week names them all.
+        week = spark.range(7).select(
+            F.lit(0.0).alias("day_index"), F.col("id").cast("double").alias("weekday_index"), F.lit(0.0).alias("label"), F.lit(0.0).alias("weight")
+        )
+        history = daily.select(day_index, weekday, label.alias("label"), label.alias("weight"))
+        model = Pipeline(stages=[encoder, assembler, fit]).fit(history.union(week))
+    finally:
+        daily.unpersist()
+    future = spark.range(1, horizon_days + 1).select(F.date_add(F.lit(last_day), F.col("id").cast("int")).alias("trip_date"))
+    return model.transform(future.select("trip_date", day_index, weekday)).select(
+        F.col("trip_date").alias("forecast_date"),
         (F.col("weekday_index") + 1).cast("bigint").alias("weekday"),
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("trips_forecast"),
     )
@@ -114,115 +122,122 @@ def card_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def tip_model(trips: DataFrame, test_fraction: float = 0.2, seed: int = 11) -> DataFrame:
-    """``metric, value``: held-out RMSE, MAE and R² of the tip model, plus the RMSE of
-    always predicting the mean tip, and the train and test sizes."""
-    data = card_trips(trips)
-    train, test = data.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+def _fit_tips(card: DataFrame) -> PipelineModel:
     assembler = VectorAssembler(inputCols=TIP_FEATURES, outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01, elasticNetParam=0.0)]).fit(train)
-    scored = model.transform(test)
-    metrics = {
-        m: RegressionEvaluator(metricName=m, labelCol="label", predictionCol="prediction").evaluate(scored)
-        for m in ("rmse", "mae", "r2")
-    }
-    mean_tip = train.select(F.avg("label")).scalar()
-    baseline = test.select(F.sqrt(F.avg((F.col("label") - mean_tip) ** 2)).alias("rmse"))
-    rows = [(f"test_{m}", float(v)) for m, v in metrics.items()]
-    spark = trips.sparkSession
-    measured = spark.createDataFrame(rows, "metric string, value double")
-    extra = baseline.select(F.lit("test_rmse_mean_baseline").alias("metric"), F.col("rmse").alias("value"))
-    sizes = train.select(F.lit("train_rows").alias("metric"), F.count(F.lit(1)).cast("double").alias("value")).unionByName(
-        test.select(F.lit("test_rows").alias("metric"), F.count(F.lit(1)).cast("double").alias("value"))
-    )
-    return measured.unionByName(extra).unionByName(sizes)
+    regression = LinearRegression(regParam=0.01, elasticNetParam=0.0, predictionCol="expected_tip")
+    return Pipeline(stages=[assembler, regression]).fit(card)
 
 
-DISTANCE_BAND_MILES = 0.5
-DURATION_BAND_MINUTES = 5
-MAX_BAND = 200
+def fit_tips(trips: DataFrame) -> PipelineModel:
+    """A model of the tip of card-paid trips, for ``with_expected_tip``; it can be saved and loaded."""
+    return _fit_tips(card_trips(trips))
 
 
-def _band(value, width: float):
-    """Band number of ``value``: -1 for negative values, capped at ``MAX_BAND``."""
-    return F.greatest(F.least(F.floor(value / width), F.lit(MAX_BAND)), F.lit(-1)).cast("bigint")
+def with_expected_tip(trips: DataFrame, model: PipelineModel) -> DataFrame:
+    """The trips that have all of the model's inputs, with their ``expected_tip``."""
+    usable = F.lit(True)
+    for c in ["fare_amount", "trip_distance", "pickup_longitude", "pickup_latitude"]:
+        usable = usable & finite_or_null(F.col(c)).isNotNull()
+    return model.transform(with_pickup(trips).where(usable)).select(*trips.columns, "expected_tip")
 
 
-def _bands(trips: DataFrame) -> DataFrame:
-    pickup = wallclock_or_null(F.col("tpep_pickup_datetime"))
-    dropoff = wallclock_or_null(F.col("tpep_dropoff_datetime"))
-    minutes = seconds_between(pickup, dropoff) / 60.0
-    return trips.withColumns(
-        {
-            "distance_band": _band(finite_or_null(F.col("trip_distance")), DISTANCE_BAND_MILES),
-            "duration_band": _band(minutes, DURATION_BAND_MINUTES),
-            "fare": finite_or_null(F.col("fare_amount")),
-        }
+def tip_model(trips: DataFrame, test_fraction: float = 0.2) -> DataFrame:
+    """``metric, value``: held-out RMSE, MAE and R² of the tip model, plus the RMSE of
+    always predicting the mean tip, and the train and test sizes.
+
+    A trip's inputs decide whether it is held out, so repeated rows never fall on both sides.
+    """
+    share = F.pmod(F.xxhash64(*TIP_FEATURES), F.lit(10_000)) < int(test_fraction * 10_000)
+    data = card_trips(trips).withColumn("held_out", share)
+    scored = _fit_tips(data.where(~share)).transform(data)
+    held, error, label = F.col("held_out"), F.col("label") - F.col("expected_tip"), F.col("label")
+    sums = scored.agg(
+        F.count_if(held).cast("double").alias("test_rows"),
+        F.count_if(~held).cast("double").alias("train_rows"),
+        F.avg(F.when(held, error * error)).alias("squared"),
+        F.avg(F.when(held, F.abs(error))).alias("absolute"),
+        F.avg(F.when(~held, label)).alias("train_mean"),
+        F.avg(F.when(held, label)).alias("test_mean"),
+        F.var_pop(F.when(held, label)).alias("variance"),
     )
+    from_mean = F.col("variance") + (F.col("test_mean") - F.col("train_mean")) ** 2
+    metrics = {
+        "test_rmse": F.sqrt("squared"),
+        "test_mae": F.col("absolute"),
+        "test_r2": 1 - F.try_divide(F.col("squared"), F.col("variance")),
+        "test_rmse_mean_baseline": F.sqrt(from_mean),
+        "train_rows": F.col("train_rows"),
+        "test_rows": F.col("test_rows"),
+    }
+    return sums.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias("value")) for m, v in metrics.items()])))
+
+
+BANDS_PER_DOUBLING = 4
+UNKNOWN_BAND, NEGATIVE_BAND = -2, -1
+
+
+def _band(value: Column) -> Column:
+    """Logarithmic band of ``value``; negative and missing values have bands of their own."""
+    band = F.floor(F.log2(value + 1) * BANDS_PER_DOUBLING)
+    return F.when(value.isNull(), UNKNOWN_BAND).when(value < 0, NEGATIVE_BAND).otherwise(band).cast("bigint")
 
 
-MIN_PEERS = 30
+PEER_WEIGHT = 30
 
 
-def fare_anomalies(trips: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
-    """Every trip with ``expected_fare`` (the median fare of its peers), ``peers`` and ``anomaly_score``.
+def fare_anomalies(trips: DataFrame, peer_weight: float = PEER_WEIGHT) -> DataFrame:
+    """Every trip with ``expected_fare`` (the typical fare of its peers), ``peers`` and ``anomaly_score``.
 
-    Peers share the rate code, the distance band and the duration band; when
-    that group has fewer than ``min_peers`` trips, the trip is compared with
-    its rate code and distance band, and then with its rate code alone. The
-    score is the distance from the peer median in units of the peer spread
-    (interquartile range scaled to a standard deviation, at least 50 cents).
+    Peers share the distance band, the duration band and the rate code; a missing value is a
+    band or code like any other. Their median fare and spread are blended with those of the
+    wider groups around them (all rate codes, then all durations, then all trips), which count
+    as ``peer_weight`` trips: a trip alone in its group is measured by the wider ones. The
+    score is the distance from the expected fare in units of the spread (interquartile range
+    scaled to a standard deviation, at least 50 cents). Only a trip without a finite fare has none.
 
-    All three levels come from one rollup of mergeable quantile summaries. The
-    finer levels keep only groups with ``min_peers`` trips or more, so the
-    tables joined back to the trips hold at most one row per ``min_peers``
-    trips and at most 202 x 202 bands per rate code. A trip without a finite
-    fare, distance or duration has no score.
+    One rollup of mergeable quantile summaries gives all levels. The table joined back to the
+    trips has one row per pair of bands and rate code, so Spark broadcasts it.
     """
-    banded = _bands(trips)
-    keys = ["RatecodeID", "distance_band", "duration_band"]
-    known = F.col("fare").isNotNull() & F.col("distance_band").isNotNull() & F.col("duration_band").isNotNull()
+    pickup, dropoff = wallclock_or_null(F.col("tpep_pickup_datetime")), wallclock_or_null(F.col("tpep_dropoff_datetime"))
+    fare = finite_or_null(F.col("fare_amount"))
+    bands = {
+        "distance_band": _band(finite_or_null(F.col("trip_distance"))),
+        "duration_band": _band(seconds_between(pickup, dropoff) / 60.0),
+    }
+    quartiles = F.col("q")
     stats = (
-        banded.where(known)
-        .rollup(*keys)
-        .agg(
-            F.grouping_id().alias("level"),
-            F.percentile_approx("fare", [0.25, 0.5, 0.75], 1000).alias("q"),
-            F.count(F.lit(1)).alias("peers"),
-        )
-        .select(
-            *keys,
-            "level",
-            "peers",
-            F.col("q")[1].alias("expected_fare"),
-            F.greatest((F.col("q")[2] - F.col("q")[0]) / 1.349, F.lit(0.5)).alias("spread"),
-        )
+        trips.select(fare.alias("fare"), F.col("RatecodeID").alias("code"), *[c.alias(n) for n, c in bands.items()])
+        .where("fare is not null")
+        .rollup("distance_band", "duration_band", "code")
+        .agg(F.grouping_id().alias("level"), F.percentile_approx("fare", [0.25, 0.5, 0.75], 1000).alias("q"), F.count("*").alias("n"))
+        .withColumn("typical", F.struct("n", quartiles[1].alias("fare"), ((quartiles[2] - quartiles[0]) / 1.349).alias("spread")))
     )
-    # grouping_id: 0 = all three keys, 1 = without duration band, 3 = rate code only.
-    scored = banded
-    for level, used in ((0, keys), (1, keys[:2]), (3, keys[:1])):
-        wanted = F.col("level") == level
-        if level != 3:
-            wanted = wanted & (F.col("peers") >= min_peers)
-        level_stats = stats.where(wanted).select(
-            *[F.col(c).alias(f"{c}_of_{level}") for c in used],
-            *[F.col(c).alias(f"{c}_{level}") for c in ("peers", "expected_fare", "spread")],
-        )
-        # A missing rate code is a group like any other.
-        same = [F.col(c).eqNullSafe(F.col(f"{c}_of_{level}")) for c in used]
-        scored = scored.join(level_stats, same, "left")
-
-    def pick(name: str):
-        return (
-            F.when(F.col("peers_0").isNotNull(), F.col(f"{name}_0"))
-            .when(F.col("peers_1").isNotNull(), F.col(f"{name}_1"))
-            .otherwise(F.col(f"{name}_3"))
-        )
-
-    expected, spread = pick("expected_fare"), pick("spread")
-    return scored.select(
-        *trips.columns,
-        expected.alias("expected_fare"),
-        pick("peers").alias("peers"),
-        F.when(known, F.abs(F.col("fare") - expected) / spread).alias("anomaly_score"),
+    # grouping_id: 0 = all three keys, 1 = both bands, 3 = distance band, 7 = all trips.
+    around = {1: ["distance_band", "duration_band"], 3: ["distance_band"], 7: []}
+    for level, keys in around.items():
+        wider = F.max(F.when(F.col("level") == level, F.col("typical"))).over(Window.partitionBy(*keys))
+        stats = stats.withColumn(f"typical_{level}", wider)
+
+    def blended(name: str) -> Column:
+        value = F.col(f"typical_7.{name}")
+        for group in ("typical_3", "typical_1", "typical"):
+            n = F.col(f"{group}.n")
+            value = (n * F.col(f"{group}.{name}") + peer_weight * value) / (n + peer_weight)
+        return value
+
+    peers = stats.where("level = 0").select(
+        F.col("distance_band").alias("peer_distance"),
+        F.col("duration_band").alias("peer_duration"),
+        "code",
+        F.col("n").alias("peers"),
+        blended("fare").alias("expected_fare"),
+        F.greatest(blended("spread"), F.lit(0.5)).alias("spread"),
+    )
+    same = (
+        (F.col("distance_band") == F.col("peer_distance"))
+        & (F.col("duration_band") == F.col("peer_duration"))
+        & F.col("RatecodeID").eqNullSafe(F.col("code"))
+    )
+    return trips.withColumns(bands).join(peers, same, "left").select(
+        *trips.columns, "expected_fare", "peers", (F.abs(fare - F.col("expected_fare")) / F.col("spread")).alias("anomaly_score")
     )
