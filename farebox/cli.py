@@ -2,8 +2,8 @@
 
     python -m farebox load --input s3a://bucket/landing --parquet-output s3a://bucket/trips \\
         --output-table taxi.trips [--rejects-table taxi.trip_rejects] [--retries 1]
-    python -m farebox load-new --input ... --table-path ... --checkpoint ...
-    python -m farebox dashboard --data-dir s3a://bucket/warehouse --payment-table ... \\
+    python -m farebox load-new --input ... --table-path ... --checkpoint ... [--output-table taxi.trips]
+    python -m farebox dashboard --trip-table taxi.trips --payment-table ... \\
         --day-table ... --hour-table ...
 
 Each command runs one job in the current (or a new) Spark session and prints
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--table-path", default=None, help="location for the table when it is created")
     full.add_argument("--rejects-table", default=None)
     full.add_argument("--tap-dir", default=None, help="write the loaded records as JSON text here")
+    full.add_argument("--detect-types", action="store_true", help="give a new table the column types its rows show")
     full.add_argument("--retries", type=int, default=1)
     full.add_argument("--retry-delay", type=float, default=300.0, help="seconds before a retry")
 
@@ -45,10 +46,13 @@ def _parser() -> argparse.ArgumentParser:
     new.add_argument("--pattern", default=DEFAULT_PATTERN)
     new.add_argument("--table-path", required=True)
     new.add_argument("--checkpoint", required=True, help="folder recording the files already loaded")
+    new.add_argument("--output-table", default=None, help="catalog table at --table-path, created when missing")
     new.add_argument("--rejects-path", default=None)
 
     dash = sub.add_parser("dashboard", help="rebuild the dashboard tables from the trip table")
-    dash.add_argument("--data-dir", required=True, help="folder holding trip_records.parquet")
+    trips = dash.add_mutually_exclusive_group(required=True)
+    trips.add_argument("--trip-table", help="catalog table that the loads append to")
+    trips.add_argument("--data-dir", help="folder holding trip_records.parquet")
     dash.add_argument("--payment-table", required=True)
     dash.add_argument("--day-table", required=True)
     dash.add_argument("--hour-table", required=True)
@@ -69,6 +73,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
                 pattern=args.pattern,
                 table_path=args.table_path,
                 tap_dir=args.tap_dir,
+                detect_types=args.detect_types,
             ),
             retries=args.retries,
             delay_seconds=args.retry_delay,
@@ -76,12 +81,19 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         result = {"files": report.files, "good_rows": report.good_rows, "bad_rows": report.bad_rows}
     elif args.command == "load-new":
         run = load_new_files(
-            session, args.input, args.table_path, args.checkpoint, rejects_path=args.rejects_path, pattern=args.pattern
+            session,
+            args.input,
+            args.table_path,
+            args.checkpoint,
+            table=args.output_table,
+            rejects_path=args.rejects_path,
+            pattern=args.pattern,
         )
         result = {"batches": run.batches, "rows_read": run.rows_read}
     else:
         tables = {"payment": args.payment_table, "day": args.day_table, "hour": args.hour_table}
-        refresh_dashboard(trip_records(session, args.data_dir), tables)
+        trips = session.table(args.trip_table) if args.trip_table else trip_records(session, args.data_dir)
+        refresh_dashboard(trips, tables)
         result = {"tables": tables}
     print(json.dumps({"command": args.command, **result}))
     return result

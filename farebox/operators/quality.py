@@ -44,7 +44,7 @@ def column_profile(trips: DataFrame) -> DataFrame:
     Each row is unpivoted into one (column, value) pair per column, with the
     value kept in a slot of its own type, and grouped by pair: Spark's grouping
     treats all NaN as one value and compares text exactly. Repeated values are
-    merged inside each task before the shuffle.
+    merged inside each task before the shuffle. An empty table has a row of zeros per column.
     """
     slots = []
     for f in TRIP_SCHEMA.fields:
@@ -60,6 +60,8 @@ def column_profile(trips: DataFrame) -> DataFrame:
         )
     pairs = trips.select(F.inline(F.array(*slots)))
     values = pairs.groupBy("column_name", "is_null", "l", "d", "s").agg(F.count(F.lit(1)).alias("n"))
+    names = trips.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in TRIP_COLUMNS])).alias("column_name"))
+    values = values.unionByName(names.select("column_name", F.lit(True).alias("is_null"), F.lit(0).alias("n")), allowMissingColumns=True)
     profile = values.groupBy("column_name").agg(
         F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
         F.sum(F.when(F.col("s") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty_texts"),

@@ -72,6 +72,7 @@ def load_trips(
     rejects_path: str | None = None,
     tap_dir: str | None = None,
     tap_fraction: float | None = None,
+    detect_types: bool = False,
 ) -> LoadReport:
     """Load every file under ``root`` matching ``pattern``; see the module docstring.
 
@@ -79,7 +80,8 @@ def load_trips(
     in the rejects are relative to its fixed folder.
 
     ``tap_dir`` asks for a JSON text copy of the loaded records (all of them, or
-    a ``tap_fraction`` sample) for inspection.
+    a ``tap_fraction`` sample) for inspection. With ``detect_types`` a new table takes its
+    column types from the loaded rows (see ``append_table``).
     """
     lines = landing_lines(spark, root, pattern)
     split = split_data_lines(lines)
@@ -101,7 +103,7 @@ def load_trips(
     written = spark.read.schema(TRIP_SCHEMA).parquet(parquet_dir)
     if tap_dir is not None:
         record_tap(written, tap_dir, tap_fraction)
-    append_table(written, table, table_path)
+    append_table(written, table, table_path, detect_types=detect_types)
     return LoadReport(len(lines.inputFiles()), int(stats.get("good_rows", 0)), int(stats.get("bad_rows", 0)))
 
 

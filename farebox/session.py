@@ -19,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured.removeprefix("file:")
+        return configured
     if spark.sparkContext.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="farebox-")
         spark.sparkContext.setCheckpointDir(path)

@@ -23,6 +23,8 @@ folder and return what the sink holds afterwards.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farebox.functions.money import revenue
 from farebox.functions.times import seconds_between, wallclock_or_null
 from farebox.operators.loading import is_kept, project_trips, table_lines, with_fields
+from farebox.operators.quality import PERIOD_END
 from farebox.operators.trips import with_pickup
 from farebox.plans.line_audits import KEPT_LINES_SQL, PROJECT_TRIPS_SQL, first_arrivals
 from farebox.schema import LINE_SCHEMA, TRIP_SCHEMA
@@ -39,6 +42,19 @@ from farebox.sources.tables import table_path
 from farebox.streaming.incremental import FILE_AGE_LIMIT, upsert_partitions
 
 LATE_AFTER = "24 hours"
+PERIOD_END_TIME = f"{PERIOD_END} 00:00:00"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB instead of executor memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ON_DISK_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -149,8 +165,14 @@ FROM timed t JOIN arrivals a ON t.file_path = a.file_path
 WHERE t.pickup_ts < a.first_arrived_at - INTERVAL 24 HOURS"""
 
 
+ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def first_seen_lines(lines: DataFrame) -> DataFrame:
-    """Data lines emitted only the first time their text is seen (state: every text seen)."""
+    """Data lines emitted only the first time their text is seen.
+
+    The state holds every text seen: start the stream with ``state_on_disk``.
+    """
     data = lines.where(F.col("line_no") > 1).select(F.regexp_replace("line", r"\r\z", "").alias("line"))
     return data.dropDuplicates(["line"])
 
@@ -164,7 +186,9 @@ STREAM_DEDUPE_LINES_SQL = (
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``trip_lines`` keeping each line text once; returns the distinct texts."""
     out = work_dir(spark, "stream-dedupe")
-    run_append(first_seen_lines(stream_line_rows(spark, table_path(data_dir, "trip_lines"))), out, out + "-checkpoint")
+    with state_on_disk(spark):
+        query = start_append(first_seen_lines(stream_line_rows(spark, table_path(data_dir, "trip_lines"))), out, out + "-checkpoint")
+    query.awaitTermination()
     return spark.read.parquet(out)
 
 
@@ -210,16 +234,23 @@ def _as_wallclock(instant: F.Column) -> F.Column:
     return _epoch() + F.make_dt_interval(secs=F.unix_seconds(instant))
 
 
-def hourly_pickups_windowed(trips: DataFrame, lateness: str = "2 hours") -> DataFrame:
+def future_pickups(trips: DataFrame, latest: str) -> DataFrame:
+    """Trips whose pickup time lies after ``latest`` (``yyyy-MM-dd HH:mm:ss``): meters with a wrong clock."""
+    return trips.where(wallclock_or_null(F.col("tpep_pickup_datetime")) > F.lit(latest).cast("timestamp_ntz"))
+
+
+def hourly_pickups_windowed(trips: DataFrame, latest: str, lateness: str = "2 hours") -> DataFrame:
     """Pickups per one-hour event-time window; rows older than the watermark are dropped.
 
     The watermark trails the latest pickup seen by ``lateness``; a window is
     emitted once the watermark passes its end, and rows arriving for a window
-    already closed are discarded.
+    already closed are discarded. Pickups after ``latest`` are not counted and do not
+    move the watermark, which would close every window before them; ``future_pickups`` has them.
     """
-    timed = trips.select(_as_instant(wallclock_or_null(F.col("tpep_pickup_datetime"))).alias("event_time"))
+    pickup = wallclock_or_null(F.col("tpep_pickup_datetime"))
     counts = (
-        timed.where(F.col("event_time").isNotNull())
+        trips.where(pickup <= F.lit(latest).cast("timestamp_ntz"))
+        .select(_as_instant(pickup).alias("event_time"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -232,9 +263,17 @@ def hourly_pickups_windowed(trips: DataFrame, lateness: str = "2 hours") -> Data
 
 
 def stream_hourly_pickups_windowed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pickup windows closed by the watermark over a stream of trip rows."""
+    """Hourly pickup windows closed by the watermark over a stream of trip rows.
+
+    Pickups after the period that the trips belong to go to a table beside the windows.
+    """
     out = work_dir(spark, "stream-hourly")
-    windows = hourly_pickups_windowed(stream_trip_rows(spark, table_path(data_dir, "trip_records")))
-    run_append(windows, out, out + "-checkpoint")
+    trips = stream_trip_rows(spark, table_path(data_dir, "trip_records"))
+    queries = [
+        start_append(hourly_pickups_windowed(trips, PERIOD_END_TIME), out, out + "-checkpoint"),
+        start_append(future_pickups(trips, PERIOD_END_TIME), out + "-future", out + "-future-checkpoint"),
+    ]
+    for query in queries:
+        query.awaitTermination()
     return spark.read.parquet(out)
 

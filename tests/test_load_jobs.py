@@ -8,6 +8,9 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
+
+from farebox import cli
 from farebox.operators.reports import daily_trip_trend
 from farebox.plans import load
 from farebox.schema import EXPECTED_HEADER, TRIP_COLUMNS
@@ -418,3 +421,18 @@ def test_load_accepts_any_file_name(spark, scratch_dir):
     report = load.load_trips(spark, root, out, f"trips_{uuid.uuid4().hex[:8]}", rejects)
     assert (report.files, report.good_rows, report.bad_rows) == (3, 3, 3)
     assert sorted(r.file_path for r in spark.table(rejects).collect()) == sorted(names)
+
+
+def test_dashboard_over_loaded_tables(spark, folder, scratch_dir):
+    root, files = folder
+    good, _ = _expected(files)
+    out = os.path.join(scratch_dir, f"named-{uuid.uuid4().hex[:8]}")
+    full, new = f"full_{uuid.uuid4().hex[:8]}", f"new_{uuid.uuid4().hex[:8]}"
+    cli.main(["load", "--input", root, "--parquet-output", out + "/p", "--output-table", full, "--table-path", out + "/t", "--detect-types"], spark)
+    cli.main(["load-new", "--input", root, "--table-path", out + "/n", "--checkpoint", out + "/c", "--output-table", new], spark)
+    cli.main(["load-new", "--input", root, "--table-path", out + "/n", "--checkpoint", out + "/c", "--output-table", new], spark)
+    for table in (full, new):
+        reports = {r: f"{table}_{r}" for r in ("payment", "day", "hour")}
+        cli.main(["dashboard", "--trip-table", table, *[x for r, t in reports.items() for x in (f"--{r}-table", t)]], spark)
+        assert spark.table(reports["payment"]).agg(F.sum("trips")).first()[0] == len(good)
+    assert spark.table(f"{full}_hour").exceptAll(spark.table(f"{new}_hour")).isEmpty()

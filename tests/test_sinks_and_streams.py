@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import estimates, reports
+from farebox.operators.quality import column_profile
 from farebox.plans import outputs
 from farebox.schema import MONTH_PARTITIONED_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 from farebox.sinks import writers
@@ -182,21 +183,42 @@ def test_watermark_drops_late_rows(spark, scratch_dir):
             out.append(tuple(values[n] for n in names))
         return spark.createDataFrame(out, TRIP_SCHEMA)
 
-    rows(["2016-03-01 08:10:00", "2016-03-01 08:20:00", "2016-03-01 10:30:00"]).write.parquet(base + "/src/p1")
+    rows(["2016-03-01 08:10:00", "2016-03-01 08:20:00", "2016-03-01 10:30:00", "2030-01-01 00:00:00"]).write.parquet(base + "/src/p1")
     source = base + "/src/*"
 
     def run():
-        windows = streams.hourly_pickups_windowed(spark.readStream.schema(TRIP_SCHEMA).parquet(source))
+        windows = streams.hourly_pickups_windowed(spark.readStream.schema(TRIP_SCHEMA).parquet(source), "2016-07-01 00:00:00")
         streams.run_append(windows, base + "/out", base + "/ckpt")
 
     run()
     # 07:xx is older than the watermark (10:30 minus two hours); 13:00 moves it on.
-    rows(["2016-03-01 07:15:00", "2016-03-01 13:00:00"]).write.parquet(base + "/src/p2")
+    rows(["2016-03-01 07:15:00", "2016-03-01 10:40:00", "2016-03-01 13:00:00"]).write.parquet(base + "/src/p2")
     run()
     out = {str(r.window_start): r.trips for r in spark.read.parquet(base + "/out").collect()}
     assert out.get("2016-03-01 08:00:00") == 2
     assert "2016-03-01 07:00:00" not in out
-    assert out.get("2016-03-01 10:00:00") == 1
+    # The pickup in 2030 moves no watermark: later rows on time still count.
+    assert out.get("2016-03-01 10:00:00") == 2
+
+
+def test_failed_rewrites_keep_the_old_contents(spark, scratch_dir, small_dir):
+    base = os.path.join(scratch_dir, f"rewrite-{uuid.uuid4().hex[:8]}")
+    table = f"rewrite_{uuid.uuid4().hex[:8]}"
+    trips = trip_records(spark, small_dir)
+    n = trips.count()
+    writers.write_parquet(trips, base + "/trips")
+    writers.write_table(trips, table, base + "/table")
+    broken = trips.withColumn("VendorID", F.when(F.col("VendorID") > 0, F.raise_error(F.lit("unreadable input"))).cast("bigint"))
+    for write in (lambda: writers.write_parquet(broken, base + "/trips"), lambda: writers.write_table(broken, table, base + "/table")):
+        with pytest.raises(Exception, match="unreadable input"):
+            write()
+    assert spark.read.parquet(base + "/trips").count() == spark.table(table).count() == n
+
+
+def test_profile_of_an_empty_table(spark):
+    rows = column_profile(spark.createDataFrame([], TRIP_SCHEMA)).collect()
+    assert sorted(r.column_name for r in rows) == sorted(TRIP_COLUMNS)
+    assert all(tuple(r)[1:] == (0, 0, 0, 0) for r in rows)
 
 
 def test_sampled_revenue_close_for_large_groups(spark, data_root):
