@@ -178,7 +178,8 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
         share = large.where(F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(TURN_SHARE)) == 0)
         named = share.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         found = stored(confirmed(_hub_pairs(named, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
-        links = links.union(found)
+        # The groups so far are stars; starting from them takes fewer rounds than from all links.
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
     return groups
 
 
