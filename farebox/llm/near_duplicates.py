@@ -32,7 +32,7 @@ ship_by_value(__name__)
 SHINGLE, MIN_PERCENT = 5, 75
 COLLECTIONS, COLLECTION_HASHES = 18, 3
 HUB_PARTS = 256
-SMALL_BUCKET, HUBS_PER_NODE, TURN_SHARE = 8, 4, 8
+SMALL_BUCKET, HUBS_PER_NODE = 8, 8
 _SEEDS = mixed(np.arange(1000, 1000 + COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
 _LEFT, _RIGHT = np.triu_indices(COLLECTIONS, 1)
@@ -170,13 +170,14 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
     members = stored(members.join(texts.select("node", "met", "n_shingles").distinct(), "node"), "bucket-members")
     small = members.where(F.col("size") <= SMALL_BUCKET)
     large = members.where(F.col("size") > SMALL_BUCKET)
-    found = stored(confirmed(_all_pairs(small).union(_hub_pairs(large, F.col("met"))).distinct(), texts), "confirmed")
+    # Half of the buckets show each node its central hubs: nodes of a large group meet in dozens.
+    central = _hub_pairs(large.where("key % 2 = 0"), F.col("met"))
+    found = stored(confirmed(_all_pairs(small).union(central).distinct(), texts), "confirmed")
     links, groups, turn = found, None, 0
     while not found.isEmpty():
         groups, turn = connected(links), turn + 1
-        # Every turn looks at another share of the large buckets; a pair meets in many of them.
-        share = large.where(F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(TURN_SHARE)) == 0)
-        named = share.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # Every turn gives all large buckets new hubs, so one that finds nothing has seen each of them.
+        named = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         found = stored(confirmed(_hub_pairs(named, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
         # The groups so far are stars; starting from them takes fewer rounds than from all links.
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
