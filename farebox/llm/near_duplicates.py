@@ -7,11 +7,13 @@ that share three quarters of their shingles agree in at least two collections, a
 table, with a chance of over 99.9 %.
 
 Documents with equal sets are one node from the start. In a bucket of up to eight nodes all pairs
-are compared. In a larger one every node is compared with the bucket's hub, at first the node that
-meets the most others, and its links join nodes to groups; while that finds links, buckets that
-hold several groups get other hubs. So the work grows with the number of nodes and not with
-the square of a group, and a link inside a large bucket can only be lost if neither of its ends is
-ever a hub and no other links connect them. Each comparison reads both whole texts.
+are compared. In a larger one the nodes are compared with a hub. The first hubs are the nodes that
+meet the most others, and their links join nodes to groups. Then every large bucket gets a random
+hub for the nodes of other groups, again and again until a turn finds no link. A node is compared
+with at most ``HUBS_PER_NODE`` hubs a turn, those it shares most buckets with. So the work grows
+with the number of nodes and not with the square of a group. In return, a link inside large buckets
+can be lost if no turn compares its ends and no other links connect them. Each comparison reads
+both whole texts.
 """
 
 from __future__ import annotations
@@ -148,7 +150,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
-    """The groups of similar nodes: node, component; None if there are no links.
+    """The groups of similar nodes: node, component; None if no two nodes meet in a bucket.
 
     ``nodes`` has node, doc_id, text_hash, n_shingles and collections, one row per distinct set.
     """
@@ -170,18 +172,18 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
     members = stored(members.join(texts.select("node", "met", "n_shingles").distinct(), "node"), "bucket-members")
     small = members.where(F.col("size") <= SMALL_BUCKET)
     large = members.where(F.col("size") > SMALL_BUCKET)
-    # Half of the buckets show each node its central hubs: nodes of a large group meet in dozens.
-    central = _hub_pairs(large.where("key % 2 = 0"), F.col("met"))
-    found = stored(confirmed(_all_pairs(small).union(central).distinct(), texts), "confirmed")
-    links, groups, turn = found, None, 0
-    while not found.isEmpty():
+    # An eighth of the buckets is enough to show the nodes of a large group its central hubs.
+    central = _hub_pairs(large.where("key % 8 = 0"), F.col("met"))
+    links, turn = stored(confirmed(_all_pairs(small).union(central).distinct(), texts), "confirmed"), 0
+    while True:
         groups, turn = connected(links), turn + 1
         # Every turn gives all large buckets new hubs, so one that finds nothing has seen each of them.
         named = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         found = stored(confirmed(_hub_pairs(named, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
+        if found.isEmpty():
+            return groups
         # The groups so far are stars; starting from them takes fewer rounds than from all links.
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
-    return groups
 
 
 def _near_sizes(a: str, b: str) -> Column:
