@@ -7,22 +7,26 @@ that share three quarters of their shingles agree in at least two collections, a
 table, with a chance of over 99.9 %.
 
 Documents with equal sets are one node from the start. In a bucket of up to eight nodes all pairs
-are compared. In a larger one the nodes are compared with a hub. The first hubs are the nodes that
-meet the most others, and their links join nodes to groups. Then every large bucket gets a random
-hub for the nodes of other groups, again and again until a turn finds no link. A node is compared
-with at most ``HUBS_PER_NODE`` hubs a turn, those it shares most buckets with. So the work grows
-with the number of nodes and not with the square of a group. In return, a link inside large buckets
-can be lost if no turn compares its ends and no other links connect them. Each comparison reads
-both whole texts.
+are compared. In larger ones a random few of all nodes are hubs first: each is compared with every
+member of its buckets that is in another group and can be similar, and then leaves them. The
+links join nodes to groups, and every turn takes ``HUB_GROWTH`` times as large a share of the nodes
+as hubs, until each bucket left is one group. So every two nodes that meet are compared unless
+other links have already joined them, and the many pairs within a group of near copies are mostly
+spared. Each comparison reads both whole texts.
+
+Pairs that cannot be similar are told by their sizes and parities. The parity of a set has
+``64 * PARITY_WORDS`` bits, and each shingle flips one of them. Two sets differ in at least as many
+shingles as their parities differ in bits, so no similar pair is passed over.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox._udf import ship_by_value
@@ -34,7 +38,8 @@ ship_by_value(__name__)
 SHINGLE, MIN_PERCENT = 5, 75
 COLLECTIONS, COLLECTION_HASHES = 18, 3
 HUB_PARTS = 256
-SMALL_BUCKET, HUBS_PER_NODE = 8, 8
+SMALL_BUCKET, FIRST_HUBS, HUB_GROWTH = 8, 8, 32
+PARITY_WORDS = 4
 _SEEDS = mixed(np.arange(1000, 1000 + COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
 _LEFT, _RIGHT = np.triu_indices(COLLECTIONS, 1)
@@ -59,6 +64,13 @@ def _collections(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Which of the parity's bits an odd number of shingles falls on."""
+    bits = mixed(shingles ^ np.uint64(0xB175)) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(bits.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in grouped(batches):
         sets = _shingle_sets(batch.column("text"))
@@ -70,8 +82,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(names, pa.binary()),
                 pa.array([_collections(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([_parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ],
-            names=["doc_id", "text_hash", "n_shingles", "set_id", "collections"],
+            names=["doc_id", "text_hash", "n_shingles", "set_id", "collections", "parity"],
         )
 
 
@@ -152,68 +165,66 @@ def connected(links: DataFrame) -> DataFrame:
 def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
     """The groups of similar nodes: node, component; None if no two nodes meet in a bucket.
 
-    ``nodes`` has node, doc_id, text_hash, n_shingles and collections, one row per distinct set.
+    ``nodes`` has node, doc_id, text_hash, n_shingles, collections and parity, one row per distinct set.
     """
     keys = nodes.select("node", "collections").mapInArrow(_table_keys, "key long, node long")
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(keys.join(shared, "key"), "buckets")
     if members.isEmpty():
         return None
-    centrality = members.groupBy("node").agg(F.sum("size").alias("met"))
-    wanted = centrality.join(nodes.select("node", "doc_id", "text_hash", "n_shingles"), "node").select(
-        "node", "met", "n_shingles", F.col("doc_id").alias("node_doc"), F.col("text_hash").alias("node_text")
+    wanted = nodes.join(members.select("node").distinct(), "node").select(
+        "node", F.col("doc_id").alias("node_doc"), F.col("text_hash").alias("node_text")
     )
     texts = stored(
         documents.join(
             wanted, F.col("doc_id").eqNullSafe(F.col("node_doc")) & (F.xxhash64("text") == F.col("node_text"))
-        ).select("node", "met", "n_shingles", "text"),
+        ).select("node", "text"),
         "bucket-texts",
     )
-    members = stored(members.join(texts.select("node", "met", "n_shingles").distinct(), "node"), "bucket-members")
+    members = stored(members.join(nodes.select("node", "n_shingles", "parity"), "node"), "bucket-members")
     small = members.where(F.col("size") <= SMALL_BUCKET)
     large = members.where(F.col("size") > SMALL_BUCKET)
-    # Half of the buckets show each node its central hubs: nodes of a large group meet in dozens.
-    central = _hub_pairs(large.where("key % 2 = 0"), F.col("met"))
-    links, turn = stored(confirmed(_all_pairs(small).union(central).distinct(), texts), "confirmed"), 0
+    links = stored(confirmed(_all_pairs(small), texts), "confirmed")
+    # The first turn has about FIRST_HUBS hubs in the largest bucket, the last one takes all nodes left.
+    share = FIRST_HUBS / (large.agg(F.max("size")).first()[0] or 1)
     while True:
-        groups, turn = connected(links), turn + 1
-        # Every turn gives all large buckets new hubs, so one that finds nothing has seen each of them.
+        groups = connected(links)
         named = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        found = stored(confirmed(_hub_pairs(named, F.xxhash64("node", "key", F.lit(turn))), texts), "confirmed")
-        if found.isEmpty():
+        several = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        large = stored(named.join(several.select("key"), "key"), "open-buckets")
+        if large.isEmpty():
             return groups
+        is_hub = F.pmod(F.xxhash64("node"), F.lit(2**30)) < F.lit(math.ceil(min(share, 1.0) * 2**30))
+        found = stored(confirmed(_hub_pairs(large, is_hub), texts), "confirmed")
+        large, share = large.where(~is_hub).drop("component"), share * HUB_GROWTH
         # The groups so far are stars; starting from them takes fewer rounds than from all links.
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)
 
 
-def _near_sizes(a: str, b: str) -> Column:
-    """Sets of too different size cannot be similar enough."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * MIN_PERCENT
+def _can_be_similar() -> Column:
+    """False only for pairs (a, node) whose sizes or parities rule out that they are similar enough."""
+    sizes = F.least("n_shingles", "size_a") * 100 >= F.greatest("n_shingles", "size_a") * MIN_PERCENT
+    flipped = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_a")[k])) for k in range(PARITY_WORDS))
+    return sizes & (flipped * (100 + MIN_PERCENT) <= (F.col("n_shingles") + F.col("size_a")) * (100 - MIN_PERCENT))
 
 
-def _all_pairs(members: DataFrame) -> DataFrame:
-    """Every pair that meets in a small bucket: a and b."""
-    other = members.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("size_a"))
-    return members.join(other, "key").where((F.col("a") < F.col("node")) & _near_sizes("size_a", "n_shingles")).select("a", F.col("node").alias("b")).distinct()
+def _as_a(members: DataFrame, *columns: Column) -> DataFrame:
+    return members.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("parity").alias("parity_a"), *columns)
 
 
-def _hub_pairs(members: DataFrame, priority: Column) -> DataFrame:
-    """Pairs of a node (b) and the hubs (a) of its buckets, the highest by ``priority``, in other groups.
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Every pair that meets in a bucket and can be similar: a and b."""
+    pairs = members.join(_as_a(members), "key").where((F.col("a") < F.col("node")) & _can_be_similar())
+    return pairs.select("a", F.col("node").alias("b")).distinct()
 
-    A node keeps the ``HUBS_PER_NODE`` hubs it shares most buckets with: the likeliest links.
-    """
-    if "component" not in members.columns:
-        members = members.withColumn("component", F.col("node"))
-    hubs = members.groupBy("key").agg(F.max(F.struct(priority.alias("p"), "node", "component", "n_shingles")).alias("hub"))
-    hubs = hubs.select("key", F.col("hub.node").alias("a"), F.col("hub.component").alias("hub_component"), F.col("hub.n_shingles").alias("hub_size"))
-    shared = (
-        members.join(hubs, "key")
-        .where((F.col("component") != F.col("hub_component")) & _near_sizes("hub_size", "n_shingles"))
-        .groupBy("node", "a")
-        .agg(F.count("*").alias("buckets"))
-    )
-    likeliest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("buckets"), "a"))
-    return shared.withColumn("place", likeliest).where(F.col("place") <= HUBS_PER_NODE).select("a", F.col("node").alias("b"))
+
+def _hub_pairs(members: DataFrame, is_hub: Column) -> DataFrame:
+    """Every pair of a hub (a) and a node (b) of another group that meet in a bucket and can be similar."""
+    hubs = _as_a(members.where(is_hub), F.col("component").alias("component_a"))
+    # Two hubs are one pair, not two.
+    once = ~is_hub | (F.col("a") < F.col("node"))
+    pairs = members.join(hubs, "key").where((F.col("component") != F.col("component_a")) & once & _can_be_similar())
+    return pairs.select("a", F.col("node").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -228,11 +239,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     source = documents.select("doc_id", "text")
     sketches = stored(
         source.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-            _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, collections array<long>"
+            _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, collections array<long>, parity array<long>"
         ),
         "sketches",
     )
-    one = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "collections"))
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "n_shingles", "collections", "parity"))
     nodes = stored(
         sketches.where("set_id is not null").groupBy("set_id").agg(one.alias("one"))
         .select("set_id", "one.*", F.monotonically_increasing_id().alias("node")),

@@ -100,6 +100,15 @@ def test_near_duplicates_equal_brute_force(rows, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_every_pair_in_a_large_bucket_is_found(spark):
+    # Made-up texts: all share a core but only the two of a pair are similar enough.
+    core = " ".join(f"core{k}" for k in range(100))
+    own = lambda name, n: " ".join(f"{name}-{k}" for k in range(n))
+    texts = [(2 * k + j, f"{core} {own(f'pair{k}', 8)} {own(f'text{k}-{j}', 12)}") for k in range(300) for j in range(2)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in texts}
+
+
 @pytest.mark.parametrize("most_together", [1, 1000])
 def test_repeated_passages_equal_brute_force(rows, docs, empty, most_together):
     length = 100
