@@ -164,7 +164,7 @@ def train(documents: DataFrame) -> tuple[TextModel, DataFrame]:
     )
     pairs = stored(
         texts.mapInArrow(_count(lambda tokens, first: _pairs(tokens, first)[1]), "gram long, n long")
-        .groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1"),
+        .groupBy("gram").agg(F.sum("n").alias("n")),
         "pair-counts",
     )
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()

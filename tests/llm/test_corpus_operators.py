@@ -228,6 +228,13 @@ def test_text_scores(rows, docs, empty):
     assert language_model.score_texts(docs, model, counts).count() == len(rows)
 
 
+def test_pairs_seen_once_count(spark):
+    texts = spark.createDataFrame([(1, "alpha beta"), (2, "gamma delta"), (3, "alpha delta")], "doc_id long, text string")
+    scores = language_model.score_texts(texts, *language_model.train(texts.where("doc_id < 3"))).collect()
+    seen, _, unseen = (r.score for r in sorted(scores, key=lambda r: r.doc_id))
+    assert seen > unseen + 0.1
+
+
 def test_captures_are_judged_at_fetch_time(spark):
     changes = spark.createDataFrame(
         [("bad.org", "spam", True, "2020-05-01"), ("bad.org", "spam", False, "2022-02-01"), ("bad.org", "adult", True, "2021-01-01"), (None, "x", True, "2020-01-01")],
