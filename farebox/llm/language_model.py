@@ -2,12 +2,12 @@
 
 Counting covers all training texts: words first, then pairs of neighbouring words. The filter
 holds no n-gram and no number. An n-gram counted c times is inserted once for each step of
-``sqrt(2)`` from the smallest kept count up to c, each time together with the step's number;
-asking for step 0, 1, 2 ... until the filter says no gives the count back to within a step.
+``sqrt(2)`` from 1 up to c, each time together with the step's number; asking for step 0, 1, 2 ...
+until the filter says no gives the count back to within a step.
 
-The filter grows with the corpus up to ``MOST_INSERTIONS``. Past that the smallest kept count
-rises until the n-grams fit; rarer ones are then left to smoothing. It is built in segments by
-hash, one small group each, and broadcast.
+The filter grows with the corpus and keeps every count. It is built in segments by hash, one small
+group each. Blocks of ``BLOCK_SEGMENTS`` segments are broadcast one after the other; each pass over
+the texts adds the steps that its block holds.
 
 A word's probability after another is ``(c(pair) + PRIOR * p(word)) / (c(before) + PRIOR)``. Words
 outside the filter share the probability that words counted once have in training.
@@ -28,14 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox._udf import ship_by_value
-from farebox.llm.storage import stored
+from farebox.llm.storage import BROADCAST_BYTES, stored
 from farebox.llm.text_arrays import grouped, mixed, span_hashes, sums_by_text, utf8, word_spans
 
 ship_by_value(__name__)
 
-MOST_INSERTIONS = 32 * 2**20
 MOST_FREQUENT_WORDS = 2**20
 SEGMENT_BYTES, SEGMENT_INSERTIONS, PROBES = 2**15, 2**15 * 8 // 12, 4
+BLOCK_SEGMENTS = BROADCAST_BYTES // SEGMENT_BYTES
 STEP = math.sqrt(2)
 PRIOR = 20.0
 END = np.uint64(0xE0D)
@@ -54,11 +54,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, at
 
 
-def _pairs(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's predecessor (a start mark for the first of a text), and the hash of both."""
+def _pairs(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each token and its predecessor (a start mark for the first of a text)."""
     before = np.roll(tokens, 1)
     before[first[:-1]] = START
-    return before, mixed(before * np.uint64(3) + tokens)
+    return mixed(before * np.uint64(3) + tokens)
 
 
 def _count(hashes_of):
@@ -80,9 +80,16 @@ def _count(hashes_of):
     return count
 
 
-def _steps(count, least: float):
-    """How many steps of the scale a count reaches, from ``least`` on."""
-    return F.floor(F.log(count / F.lit(least)) / F.lit(math.log(STEP)) + 1e-9) + 1
+def _steps(count):
+    """How many steps of the scale a count reaches."""
+    return F.floor(F.log(count) / F.lit(math.log(STEP)) + 1e-9) + 1
+
+
+def _count_at(steps: np.ndarray) -> np.ndarray:
+    """The middle of the counts that reach just so many steps; the lowest are known to the unit."""
+    low = STEP ** (steps.astype(np.int64) - 1.0)
+    least = np.ceil(low - 1e-9)
+    return np.where(steps > 0, (least + np.maximum(np.floor(low * STEP - 1e-9), least)) / 2, 0.0)
 
 
 def _slots(entries: np.ndarray) -> np.ndarray:
@@ -118,41 +125,48 @@ def _build(segments: int):
 
 
 @dataclass(frozen=True)
-class BloomCounts:
-    """n-gram counts as a Bloom filter: ``segments`` x SEGMENT_BYTES bytes, counted from ``least`` on."""
+class Block:
+    """The filter's segments from number ``start`` on, SEGMENT_BYTES bytes each, of ``segments`` in all."""
 
     bits: np.ndarray
+    start: int
     segments: int
-    least: float
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The approximate count of each n-gram; 0 if it is not held."""
-        reached, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        offset = _segment(grams, self.segments) * (SEGMENT_BYTES * 8)
+    def steps(self, grams: np.ndarray) -> np.ndarray:
+        """The steps that each n-gram's count reaches; 0 if it is not held in this block."""
+        segment = _segment(grams, self.segments) - self.start
+        reached = np.zeros(len(grams), np.uint8)
+        left = np.flatnonzero((segment >= 0) & (segment < len(self.bits) // SEGMENT_BYTES))
+        offset = segment * (SEGMENT_BYTES * 8)
         step = 0
         while len(left):
             slots = _slots(_at_step(grams[left], step)).astype(np.int64) + offset[left, None]
-            held = ((self.bits[slots >> 3] >> (7 - (slots & 7))) & 1).all(axis=1)
-            left = left[held]
+            left = left[((self.bits[slots >> 3] >> (7 - (slots & 7))) & 1).all(axis=1)]
             step += 1
             reached[left] = step
-        # The middle of the last step reached; the lowest counts are known to the unit.
-        low = self.least * STEP ** (reached - 1)
-        inside = np.floor(low * STEP - 1e-9)
-        return np.where(reached > 0, (np.ceil(low - 1e-9) + np.maximum(inside, np.ceil(low - 1e-9))) / 2, 0.0)
+        return reached
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """What scoring needs besides the filter: totals, and exact counts of the most frequent words."""
+    """The stored filter (segment, bits), totals, and exact counts of the most frequent words."""
 
-    counts: BloomCounts
+    filled: DataFrame | None
+    segments: int
     n_tokens: int
     n_distinct: int
     n_once: int
     words: np.ndarray
     word_counts: np.ndarray
 
+    def blocks(self) -> Iterator[Block]:
+        """The filter in blocks of bounded size."""
+        for start in range(0, self.segments, BLOCK_SEGMENTS):
+            bits = np.zeros((min(BLOCK_SEGMENTS, self.segments - start), SEGMENT_BYTES), np.uint8)
+            for row in self.filled.where(F.col("segment").between(start, start + len(bits) - 1)).toLocalIterator():
+                bits[row.segment - start] = np.frombuffer(row.bits, np.uint8)
+            yield Block(bits.ravel(), start, self.segments)
+
 
 def train(documents: DataFrame) -> tuple[TextModel, DataFrame]:
     """Learn from all texts of ``documents``; also returns the exact counts of all words (gram, n)."""
@@ -163,56 +177,72 @@ def train(documents: DataFrame) -> tuple[TextModel, DataFrame]:
         "word-counts",
     )
     pairs = stored(
-        texts.mapInArrow(_count(lambda tokens, first: _pairs(tokens, first)[1]), "gram long, n long")
+        texts.mapInArrow(_count(_pairs), "gram long, n long")
         .groupBy("gram").agg(F.sum("n").alias("n")),
         "pair-counts",
     )
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    sizes = {r[0]: r[1] for r in words.groupBy(_steps(F.col("n"), 1.0)).count().collect()}
-    both = {r[0]: r[1] for r in words.union(pairs).groupBy(_steps(F.col("n"), 1.0)).count().collect()}
-    cut = next(k for k in range(1, 200) if sum(n * (s - k + 1) for s, n in both.items() if s >= k) <= MOST_INSERTIONS)
-    least = STEP ** (cut - 1)
-    insertions = sum(n * (s - cut + 1) for s, n in both.items() if s >= cut)
+    sizes = {r[0]: r[1] for r in words.groupBy(_steps(F.col("n"))).count().collect()}
+    entries = words.union(pairs).select("gram", _steps(F.col("n")).cast("long").alias("steps"))
+    insertions = entries.agg(F.coalesce(F.sum("steps"), F.lit(0))).first()[0]
     segments = max(1, math.ceil(insertions / SEGMENT_INSERTIONS))
     place, fill = _build(segments)
-    entries = words.union(pairs).where(_steps(F.col("n"), 1.0) >= cut).select(
-        "gram", (_steps(F.col("n"), 1.0) - (cut - 1)).cast("long").alias("steps")
+    filled = stored(
+        entries.mapInArrow(place, "segment long, gram long, steps long").groupBy("segment").applyInArrow(fill, "segment long, bits binary"),
+        "count-filter",
     )
-    filled = entries.mapInArrow(place, "segment long, gram long, steps long").groupBy("segment").applyInArrow(fill, "segment long, bits binary")
-    bits = np.zeros((segments, SEGMENT_BYTES), np.uint8)
-    for row in filled.toLocalIterator():
-        bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     frequent_from = next(k for k in range(1, 200) if sum(n for s, n in sizes.items() if s >= k) <= MOST_FREQUENT_WORDS)
-    table = words.where(_steps(F.col("n"), 1.0) >= frequent_from).toArrow()
+    table = words.where(_steps(F.col("n")) >= frequent_from).toArrow()
     grams = table.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
     model = TextModel(
-        BloomCounts(bits.ravel(), segments, least), int(total[0]), int(total[1]), int(total[2]),
+        filled, segments, int(total[0]), int(total[1]), int(total[2]),
         grams[order], table.column("n").to_numpy()[order],
     )
     return model, words
 
 
-def _log_probabilities(model: TextModel, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _held_steps(block: Block, batch: pa.RecordBatch, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The steps of each token and of its pair, one row per token: this block's and those of earlier ones."""
+    held = []
+    for grams in (tokens, _pairs(tokens, first)):
+        distinct, number = np.unique(grams, return_inverse=True)
+        held.append(block.steps(distinct)[number])
+    held = np.stack(held, axis=1)
+    if "steps" in batch.schema.names:
+        held += np.frombuffer(b"".join(batch.column("steps").to_pylist()), np.uint8).reshape(-1, 2)
+    return held
+
+
+def _adder(shared):
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block(*shared.value)
+        for batch in grouped(batches):
+            tokens, first = _tokens(batch.column("text"))
+            held = _held_steps(block, batch, tokens, first)
+            steps = pa.array([held[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+            names = ["doc_id", "text", "row"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), steps], names=[*names, "steps"])
+
+    return add
+
+
+def _log_probabilities(model: TextModel, held: np.ndarray, first: np.ndarray) -> np.ndarray:
     """log10 of each token's probability after its predecessor."""
-    total = max(model.n_tokens, 1)
-    distinct, number = np.unique(np.append(tokens, START), return_inverse=True)
-    count = model.counts.counts(distinct)
-    once = max(model.n_once, 1) / (total + 1)
-    share = np.where(count > 0, (1 - once) * count / total, 0.0)
-    word = np.maximum(share, once / (model.n_distinct + 1))[number[:-1]]
-    before, pair = _pairs(tokens, first)
-    pairs, pair_number = np.unique(pair, return_inverse=True)
-    together = model.counts.counts(pairs)[pair_number]
-    seen = np.maximum(count[np.searchsorted(distinct, before)], together)
-    seen = np.where(before == START, np.maximum(model.counts.counts(np.array([END]))[0], together), seen)
-    return np.log10((together + PRIOR * word) / (seen + PRIOR))
+    count, together = _count_at(held[:, 0]), _count_at(held[:, 1])
+    once = max(model.n_once, 1) / (max(model.n_tokens, 1) + 1)
+    share = np.where(count > 0, (1 - once) * count / max(model.n_tokens, 1), 0.0)
+    word = np.maximum(share, once / (model.n_distinct + 1))
+    before = np.roll(count, 1)
+    # Texts start as often as they end.
+    before[first[:-1]] = count[first[1:] - 1]
+    return np.log10((together + PRIOR * word) / (np.maximum(before, together) + PRIOR))
 
 
 def _scorer(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, segments, least, *rest = shared.value
-        model = TextModel(BloomCounts(bits, segments, least), *rest)
+        block, *rest = shared.value
+        block, model = Block(*block), TextModel(None, *rest)
         for batch in grouped(batches):
             tokens, first = _tokens(batch.column("text"))
             at = np.minimum(np.searchsorted(model.words, tokens), max(len(model.words) - 1, 0))
@@ -222,14 +252,14 @@ def _scorer(shared):
             others = [tokens[a:b][~frequent[a:b]].view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(c) for c in batch.schema.names if c != "text"),
+                    *(batch.column(c) for c in ("doc_id", "row")),
                     pa.array(np.diff(first)),
                     pa.array(sums_by_text(frequent, first)),
                     pa.array(sums_by_text(np.where(frequent, share, 0.0), first)),
-                    pa.array(sums_by_text(_log_probabilities(model, tokens, first), first)),
+                    pa.array(sums_by_text(_log_probabilities(model, _held_steps(block, batch, tokens, first), first), first)),
                     pa.array(others, pa.list_(pa.int64())),
                 ],
-                names=[*(c for c in batch.schema.names if c != "text"), "n_tokens", "n_frequent", "frequent_score", "score", "others"],
+                names=["doc_id", "row", "n_tokens", "n_frequent", "frequent_score", "score", "others"],
             )
 
     return score
@@ -243,12 +273,20 @@ def score_texts(documents: DataFrame, model: TextModel, words: DataFrame) -> Dat
     probability by the bigram model). Null texts count as empty: an end alone. Every row is scored
     for itself, repeated or not, with a null id or not. Other columns are ignored.
     """
-    counts = model.counts
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (counts.bits, counts.segments, counts.least, model.n_tokens, model.n_distinct, model.n_once, model.words, model.word_counts)
+    context = documents.sparkSession.sparkContext
+    texts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    for block in model.blocks():
+        block_parts = (block.bits, block.start, block.segments)
+        if block.start + BLOCK_SEGMENTS >= model.segments:
+            break
+        shared = context.broadcast(block_parts)
+        texts = stored(texts.mapInArrow(_adder(shared), "doc_id long, text string, row long, steps binary"), "text-steps")
+        shared.destroy()
+    shared = context.broadcast(
+        (block_parts, model.segments, model.n_tokens, model.n_distinct, model.n_once, model.words, model.word_counts)
     )
     scored = stored(
-        documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        texts.mapInArrow(
             _scorer(shared),
             "doc_id long, row long, n_tokens long, n_frequent long, frequent_score double, score double, others array<long>",
         ),

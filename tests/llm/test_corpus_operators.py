@@ -228,6 +228,15 @@ def test_text_scores(rows, docs, empty):
     assert language_model.score_texts(docs, model, counts).count() == len(rows)
 
 
+def test_text_scores_do_not_depend_on_the_filter_blocks(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "SEGMENT_INSERTIONS", 2000)
+    model, counts = language_model.train(docs)
+    whole = language_model.score_texts(docs, model, counts).collect()
+    monkeypatch.setattr(language_model, "BLOCK_SEGMENTS", model.segments // 3)
+    assert len(list(model.blocks())) >= 3
+    assert sorted(language_model.score_texts(docs, model, counts).collect(), key=str) == sorted(whole, key=str)
+
+
 def test_pairs_seen_once_count(spark):
     texts = spark.createDataFrame([(1, "alpha beta"), (2, "gamma delta"), (3, "alpha delta")], "doc_id long, text string")
     scores = language_model.score_texts(texts, *language_model.train(texts.where("doc_id < 3"))).collect()
