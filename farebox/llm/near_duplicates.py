@@ -77,6 +77,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [np.array([s.sum(), mixed(s ^ np.uint64(77)).sum()], np.uint64).tobytes() if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
+                batch.column("row"),
                 batch.column("doc_id"),
                 batch.column("text_hash"),
                 pa.array([len(s) for s in sets], pa.int64()),
@@ -84,7 +85,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([_collections(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 pa.array([_parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ],
-            names=["doc_id", "text_hash", "n_shingles", "set_id", "collections", "parity"],
+            names=["row", "doc_id", "text_hash", "n_shingles", "set_id", "collections", "parity"],
         )
 
 
@@ -227,19 +228,15 @@ def _hub_pairs(members: DataFrame, is_hub: Column) -> DataFrame:
     return pairs.select("a", F.col("node").alias("b")).distinct()
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets overlap by at least 75 %, directly or over others.
+def _grouped_rows(documents: DataFrame) -> DataFrame:
+    """The group of each row of ``documents`` (row, doc_id, text): component, and its smallest doc_id as least_id.
 
-    Returns one row per row of ``documents``: doc_id, text_hash, n_shingles, component_id (the
-    smallest doc_id of the group) and kept (whether it is that document). Texts with fewer than
-    five words are one shingle; null texts and texts without words have none and are alone.
-    Repeated rows are in one group and get equal results; a row with a null id reports its group's
-    smallest id, null if there is none, and is kept only then. Other columns are ignored.
+    Both are null for texts without words.
     """
     source = documents.select("doc_id", "text")
     sketches = stored(
-        source.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-            _sketch, "doc_id long, text_hash long, n_shingles long, set_id binary, collections array<long>, parity array<long>"
+        documents.select("row", "doc_id", "text").withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+            _sketch, "row long, doc_id long, text_hash long, n_shingles long, set_id binary, collections array<long>, parity array<long>"
         ),
         "sketches",
     )
@@ -252,21 +249,36 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = _linked_nodes(nodes, source)
     named = nodes.select("set_id", "node", "doc_id")
     if groups is None:
-        named = named.select("set_id", F.col("doc_id").alias("least_id"))
+        named = named.select("set_id", F.col("node").alias("component"), F.col("doc_id").alias("least_id"))
     else:
         named = named.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         least = named.groupBy("component").agg(F.min("doc_id").alias("least_id"))
-        named = named.join(least, "component").select("set_id", "least_id")
+        named = named.join(least, "component").select("set_id", "component", "least_id")
+    return sketches.join(named, "set_id", "left").select("row", "doc_id", "text_hash", "n_shingles", "component", "least_id")
+
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """Group documents whose shingle sets overlap by at least 75 %, directly or over others.
+
+    Returns one row per row of ``documents``: doc_id, text_hash, n_shingles, component_id (the
+    smallest doc_id of the group) and kept (whether it is that document). Texts with fewer than
+    five words are one shingle; null texts and texts without words have none and are alone.
+    Repeated rows are in one group and get equal results; a row with a null id reports its group's
+    smallest id, null if there is none, and is kept only then. Other columns are ignored.
+    """
+    rows = _grouped_rows(documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
     component = F.coalesce("least_id", "doc_id")
-    return sketches.join(named, "set_id", "left").select(
+    return rows.select(
         "doc_id", "text_hash", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that are not a near duplicate of one with a smaller id."""
-    gone = near_duplicates(documents).where("not kept").select(
-        F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash")
-    ).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("gone_id")) & F.xxhash64("text").eqNullSafe(F.col("gone_hash"))
-    return documents.join(gone, same, "left_anti")
+    """One row of each group of near duplicates, with the group's smallest id, and all texts without words."""
+    number = "near_duplicates_row"
+    numbered = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    rows = _grouped_rows(numbered.select(F.col(number).alias("row"), "doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    chosen = rows.where("component is not null").groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias(number))
+    alone = rows.where("component is null").select(F.col("row").alias(number))
+    return numbered.join(chosen.union(alone), number, "left_semi").drop(number)

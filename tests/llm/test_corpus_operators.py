@@ -100,6 +100,14 @@ def test_near_duplicates_equal_brute_force(rows, docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: repeated rows, near copies under one id, and a group without ids.
+    text = lambda name, last: " ".join([*(f"{name}{k}" for k in range(80)), last])
+    texts = [(1, text("a", "x")), (1, text("a", "x")), (1, text("a", "y")), (2, text("a", "z")), (None, text("b", "x")), (None, text("b", "y")), (3, None), (3, None), (4, text("c", "x"))]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), (r.text or "-")[0]) for r in kept) == [("1", "a"), ("3", "-"), ("3", "-"), ("4", "c"), ("None", "b")]
+
+
 def test_every_pair_in_a_large_bucket_is_found(spark):
     # Made-up texts: all share a core but only the two of a pair are similar enough.
     core = " ".join(f"core{k}" for k in range(100))
