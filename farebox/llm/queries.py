@@ -53,9 +53,10 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of each document, with shards of bounded size."""
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return sharding.shard(_table(spark, data_dir, "documents").select("doc_id", size))
+    """Write all documents in shards of bounded size and return each one's shard and size read from them."""
+    path, documents = work_dir(spark, "shards"), _table(spark, data_dir, "documents")
+    sharding.write_shards(documents, path)
+    return sharding.written_sizes(documents, path)
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

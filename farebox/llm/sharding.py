@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import stored
+from farebox.llm.storage import broadcast_if_small, stored
 
 SHARD_BYTES = 64 * 2**20
 HASH_BITS, KEY_BITS, ROUND_BITS = 63, 40, 9
@@ -74,3 +74,19 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES)
     sized = documents.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
     named = shard(sized, max_bytes).withColumn("shard", F.when(F.col("shard") == "", "all").otherwise(F.col("shard")))
     named.select(*documents.columns, "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(documents: DataFrame, path: str) -> DataFrame:
+    """The documents that ``write_shards`` wrote to ``path``, with each one's shard; columns are those of ``documents``."""
+    schema = documents.select("*", F.lit("").alias("shard")).schema
+    written = documents.sparkSession.read.schema(schema).parquet(path)
+    return written.withColumn("shard", F.when(F.col("shard") == "all", "").otherwise(F.col("shard")))
+
+
+def written_sizes(documents: DataFrame, path: str) -> DataFrame:
+    """doc_id, n_bytes, shard, shard_bytes and shard_rows of each document as written to ``path``."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    sized = read_shards(documents, path).select("doc_id", size, "shard")
+    shards = stored(sized.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows")), "shard-sizes")
+    joined = sized.join(broadcast_if_small(shards, shards.count(), 100), "shard")
+    return joined.select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")

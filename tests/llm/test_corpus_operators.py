@@ -182,6 +182,25 @@ def test_shards_fit_even_for_one_key(spark, empty):
     assert sharding.shard(empty.select("doc_id", F.lit(1).alias("n_bytes"))).count() == 0
 
 
+def test_shards_are_written_whole(spark, scratch_dir):
+    from farebox.llm import queries
+
+    folder = os.path.join(scratch_dir, "sharded")
+    table = spark.range(60).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 0, F.repeat(F.lit("x"), 10)).alias("text"))
+    table.write.parquet(os.path.join(folder, "documents.parquet"))
+    shared = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    before = set(os.listdir(shared)) if os.path.isdir(shared) else set()
+    rows = queries.document_shards(spark, folder).collect()
+    assert len(rows) == 60 and {(r.shard, r.shard_bytes, r.shard_rows) for r in rows} == {("", 590, 60)}
+    assert any(name.startswith("shards-") for name in set(os.listdir(shared)) - before)
+    path = os.path.join(folder, "small")
+    sharding.write_shards(table, path, 100)
+    assert sorted(sharding.read_shards(table, path).drop("shard").collect(), key=str) == sorted(table.collect(), key=str)
+    written = sharding.written_sizes(table, path).collect()
+    assert {r.shard for r in written} == {name[6:] for name in os.listdir(path) if name.startswith("shard=")}
+    assert len(written) == 60 and max(r.shard_bytes for r in written) <= 100
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_token_file_round_trip(spark, rows, docs, empty, scratch_dir):
     from tokenizers import Tokenizer
