@@ -32,5 +32,11 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return posixpath.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself, for example with ``work_dir``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def unique_table(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
