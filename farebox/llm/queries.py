@@ -18,6 +18,8 @@ from farebox.llm import (
     repetition,
     sharding,
     token_files,
+    vector_codes,
+    vector_search,
 )
 from farebox.session import work_dir
 
@@ -97,3 +99,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages that occur elsewhere too."""
     return passages.digest(passages.without_repeats(_table(spark, data_dir, "documents")))
+
+
+def vector_codes_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short code of each embedding and what it loses."""
+    coded, books = vector_codes.compress(_table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest scores for every twentieth one, searched among all."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.search(vector_search.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
