@@ -2,7 +2,7 @@
 
     python -m farebox load --input s3a://bucket/landing --parquet-output s3a://bucket/trips \\
         --output-table taxi.trips [--rejects-table taxi.trip_rejects] [--retries 1]
-    python -m farebox load-new --input ... --table-path ... --checkpoint ... [--output-table taxi.trips]
+    python -m farebox load-new --input ... --output-table taxi.trips --checkpoint ... [--run 2016-04-15]
     python -m farebox dashboard --trip-table taxi.trips --payment-table ... \\
         --day-table ... --hour-table ...
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import json
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,16 +39,19 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--rejects-table", default=None)
     full.add_argument("--tap-dir", default=None, help="write the loaded records as JSON text here")
     full.add_argument("--detect-types", action="store_true", help="give a new table the column types its rows show")
+    full.add_argument("--run-id", default=None, help="name of this load; repeating it replaces its rows in the table")
     full.add_argument("--retries", type=int, default=1)
     full.add_argument("--retry-delay", type=float, default=300.0, help="seconds before a retry")
 
     new = sub.add_parser("load-new", help="incremental load: append only files not loaded before")
     new.add_argument("--input", required=True)
     new.add_argument("--pattern", default=DEFAULT_PATTERN)
-    new.add_argument("--table-path", required=True)
+    new.add_argument("--output-table", required=True, help="table to append to, created when missing")
+    new.add_argument("--table-path", default=None, help="location for the table when it is created")
     new.add_argument("--checkpoint", required=True, help="folder recording the files already loaded")
-    new.add_argument("--output-table", default=None, help="catalog table at --table-path, created when missing")
-    new.add_argument("--rejects-path", default=None)
+    new.add_argument("--rejects-table", default=None)
+    new.add_argument("--run", default="", help="name of this run in the run history, such as its date")
+    new.add_argument("--detect-types", action="store_true", help="give a new table the column types its rows show")
 
     dash = sub.add_parser("dashboard", help="rebuild the dashboard tables from the trip table")
     trips = dash.add_mutually_exclusive_group(required=True)
@@ -63,6 +67,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     session = spark or SparkSession.builder.appName(f"farebox-{args.command}").getOrCreate()
     if args.command == "load":
+        run_id = args.run_id or uuid.uuid4().hex
         report = run_with_retry(
             lambda: load_trips(
                 session,
@@ -74,6 +79,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
                 table_path=args.table_path,
                 tap_dir=args.tap_dir,
                 detect_types=args.detect_types,
+                run_id=run_id,
             ),
             retries=args.retries,
             delay_seconds=args.retry_delay,
@@ -83,13 +89,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
         run = load_new_files(
             session,
             args.input,
-            args.table_path,
+            args.output_table,
             args.checkpoint,
-            table=args.output_table,
-            rejects_path=args.rejects_path,
+            table_path=args.table_path,
+            rejects_table=args.rejects_table,
+            run=args.run,
             pattern=args.pattern,
+            detect_types=args.detect_types,
         )
-        result = {"batches": run.batches, "rows_read": run.rows_read}
+        result = {"batches": run.batches, "rows_read": run.rows_read, "good_rows": run.good_rows, "bad_rows": run.bad_rows}
     else:
         tables = {"payment": args.payment_table, "day": args.day_table, "hour": args.hour_table}
         trips = session.table(args.trip_table) if args.trip_table else trip_records(session, args.data_dir)

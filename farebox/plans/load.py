@@ -1,19 +1,19 @@
 """The batch load of a landing folder, and the reports that look at raw files.
 
 ``load_trips`` is the daily job: read every delivered file, drop each file's
-header, split and type the lines, then
+header, split and type the lines, then write
 
-1. replace the Parquet folder with the kept rows (Snappy, declared schema),
-2. replace the rejects table with the lines that had too few fields,
-3. append the rows of the new Parquet folder to the catalog table.
+1. the Parquet folder with the kept rows (Snappy, declared schema), replacing the last one,
+2. the rejects table with the lines that had too few fields, replacing the last one,
+3. the same kept rows as one load of the catalog table, beside the rows of earlier loads.
+
+All three are written first and switched in at the end, so a run that fails on the way changes
+nothing. A run repeated under its ``run_id`` replaces its own rows in the table.
 
 The counts of kept and rejected lines are gathered by an ``Observation`` on the
 first write, so they cost no extra pass; the rejects are read in a second,
 split-only pass, which is skipped when the first pass rejected nothing. The file list is pinned once, so all
-outputs describe the same files even while new deliveries land. The table
-append comes last and reads the folder just written: the table receives exactly
-the Parquet rows, and a run that fails before the append can be retried without
-leaving duplicates.
+outputs describe the same files even while new deliveries land.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,10 @@ from farebox.operators.loading import (
     project_trips,
     quarantine,
 )
-from farebox.schema import EXPECTED_HEADER, TRIP_SCHEMA
-from farebox.sinks.writers import append_table, record_tap, write_parquet, write_table
+from farebox.schema import EXPECTED_HEADER
+from farebox.sinks.load_tables import stage_load
+from farebox.sinks.switching import stage_folder, stage_table
+from farebox.sinks.writers import conform, record_tap, write_table
 from farebox.sources.landing import DEFAULT_PATTERN, scan_lines_flagged
 
 
@@ -60,6 +62,13 @@ def split_data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_first")).select("file_path", "line", "fields", "n_fields")
 
 
+def observed(split: DataFrame) -> tuple[DataFrame, Observation]:
+    """``split`` with an observation of its ``good_rows`` and ``bad_rows``, ready after the first pass over it."""
+    counts = Observation(f"line_counts_{uuid.uuid4().hex}")
+    kept = is_kept()
+    return split.observe(counts, F.count_if(kept).alias("good_rows"), F.count_if(~kept).alias("bad_rows")), counts
+
+
 def load_trips(
     spark: SparkSession,
     root: str,
@@ -73,6 +82,7 @@ def load_trips(
     tap_dir: str | None = None,
     tap_fraction: float | None = None,
     detect_types: bool = False,
+    run_id: str | None = None,
 ) -> LoadReport:
     """Load every file under ``root`` matching ``pattern``; see the module docstring.
 
@@ -81,30 +91,47 @@ def load_trips(
 
     ``tap_dir`` asks for a JSON text copy of the loaded records (all of them, or
     a ``tap_fraction`` sample) for inspection. With ``detect_types`` a new table takes its
-    column types from the loaded rows (see ``append_table``).
+    column types from the loaded rows; later loads follow the table's types without it.
+    Without a ``run_id`` every call adds its rows to the table.
     """
     lines = landing_lines(spark, root, pattern)
-    split = split_data_lines(lines)
-    kept_flag = is_kept()
-    counts = Observation(f"line_counts_{uuid.uuid4().hex}")
-    observed = split.observe(
-        counts,
-        F.count_if(kept_flag).alias("good_rows"),
-        F.count_if(~kept_flag).alias("bad_rows"),
+    report = load_lines(
+        split_data_lines(lines), parquet_dir, table, rejects_table, table_path=table_path, rejects_path=rejects_path,
+        tap_dir=tap_dir, tap_fraction=tap_fraction, detect_types=detect_types, run_id=run_id,
     )
-    write_parquet(project_trips(observed.where(kept_flag)), parquet_dir)
+    return replace(report, files=len(lines.inputFiles()))
+
+
+def load_lines(
+    split: DataFrame,
+    parquet_dir: str,
+    table: str,
+    rejects_table: str | None = None,
+    *,
+    table_path: str | None = None,
+    rejects_path: str | None = None,
+    tap_dir: str | None = None,
+    tap_fraction: float | None = None,
+    detect_types: bool = False,
+    run_id: str | None = None,
+) -> LoadReport:
+    """``load_trips`` for data lines that are already chosen and split; the report leaves out the files."""
+    counted, counts = observed(split)
+    written, switch_folder = stage_folder(conform(project_trips(counted.where(is_kept()))), parquet_dir)
     stats = counts.get
+    switches = [stage_load(written, table, run_id, table_path, detect_types)]
     if rejects_table is not None:
         rejects = quarantine(split)
         if int(stats.get("bad_rows", 0)) == 0:
             # Nothing was rejected: replace the table without reading the files again.
             rejects = rejects.limit(0)
-        write_table(rejects, rejects_table, rejects_path)
-    written = spark.read.schema(TRIP_SCHEMA).parquet(parquet_dir)
+        switches.append(stage_table(rejects, rejects_table, rejects_path))
     if tap_dir is not None:
         record_tap(written, tap_dir, tap_fraction)
-    append_table(written, table, table_path, detect_types=detect_types)
-    return LoadReport(len(lines.inputFiles()), int(stats.get("good_rows", 0)), int(stats.get("bad_rows", 0)))
+    # The folder goes last: the other outputs may still read the rows where they were written.
+    for switch in [*switches, switch_folder]:
+        switch()
+    return LoadReport(0, int(stats.get("good_rows", 0)), int(stats.get("bad_rows", 0)))
 
 
 def run_with_retry(job: Callable[[], LoadReport], retries: int = 1, delay_seconds: float = 300.0) -> LoadReport:
@@ -130,16 +157,18 @@ def scheduled_daily_load(
     table_path: str | None = None,
     retries: int = 1,
     retry_delay_seconds: float = 300.0,
+    run_id: str | None = None,
 ) -> LoadReport:
     """One scheduled run of the full load: every file present is loaded and appended again.
 
     This is the append-everything daily run: the Parquet folder is replaced,
     and the table grows by every file present on each run, so a file left in
     place is counted once per run. ``load_new_files`` is the incremental
-    alternative that loads each file once.
+    alternative that loads each file once. A retry replaces what the failed attempt left.
     """
+    run_id = run_id or uuid.uuid4().hex
     return run_with_retry(
-        lambda: load_trips(spark, root, parquet_dir, table, pattern=pattern, table_path=table_path),
+        lambda: load_trips(spark, root, parquet_dir, table, pattern=pattern, table_path=table_path, run_id=run_id),
         retries=retries,
         delay_seconds=retry_delay_seconds,
     )

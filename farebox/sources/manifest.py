@@ -1,69 +1,37 @@
 """Listing the landing folder before a load.
 
 One row per delivered file with its stored size and modification time,
-zero-byte deliveries included. Spark's file sources skip zero-byte files (they
-have no data to split), so the listing uses the cluster's file-system client
-directly, the same listing a file scan performs on the driver before it plans
-its tasks. Names starting with ``_`` or ``.`` are hidden, as for Spark's
-readers.
+zero-byte deliveries included. Spark's file scans skip zero-byte files (they
+have no data to split), so the list comes from the record of a stream over the folder, which
+has them, and the sizes from a scan that reads no contents. Names starting with ``_`` or
+``.`` are hidden, as for Spark's readers.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import fnmatch
-import posixpath
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from farebox.sources.file_record import present_files
+from farebox.sources.landing import DEFAULT_PATTERN, relative_path, root_path
 
-from farebox.sources.landing import DEFAULT_PATTERN, glob_base
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType(), False),
-        T.StructField("size_bytes", T.LongType(), False),
-        T.StructField("modified_at", T.TimestampNTZType(), False),
-    ]
-)
+def utc_time(milliseconds: Column) -> Column:
+    """The UTC wall-clock time of a number of milliseconds since 1970."""
+    seconds = (milliseconds / 1000).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)
 
 
-def _hidden(name: str) -> bool:
-    return name.startswith("_") or name.startswith(".")
-
-
-def _statuses(fs, path):
-    """File statuses below ``path``: the files a glob matches, or everything under a folder."""
-    matched = fs.globStatus(path)
-    for status in list(matched) if matched is not None else []:
-        if status.isDirectory():
-            files = fs.listFiles(status.getPath(), True)
-            while files.hasNext():
-                yield files.next()
-        else:
-            yield status
-
-
-def list_files(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> list[tuple[str, int, dt.datetime]]:
-    """``(relative path, size, modification time)`` of every visible file below ``root``.
-
-    ``root`` is a folder or a glob; paths are relative to its fixed folder.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_root.getFileSystem(conf)
-    base_path = jvm.org.apache.hadoop.fs.Path(glob_base(root))
-    base = fs.makeQualified(base_path).toUri().getPath().rstrip("/") + "/"
-    found = []
-    for status in _statuses(fs, hadoop_root):
-        path = status.getPath().toUri().getPath()
-        rel = path[len(base):] if path.startswith(base) else path
-        if any(_hidden(part) for part in rel.split("/")) or not fnmatch.fnmatchcase(posixpath.basename(rel), pattern):
-            continue
-        modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc).replace(tzinfo=None)
-        found.append((rel, int(status.getLen()), modified))
-    return found
+def with_sizes(spark: SparkSession, files: DataFrame, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Add size_bytes to rows with a file_path below ``root``."""
+    scan = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .load(root)
+        .select(relative_path(F.col("_metadata.file_path"), root_path(spark, root)).alias("file_path"), "length")
+    )
+    return files.join(scan, "file_path", "left").withColumn("size_bytes", F.coalesce("length", F.lit(0))).drop("length")
 
 
 def input_manifest(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
@@ -71,4 +39,5 @@ def input_manifest(spark: SparkSession, root: str, pattern: str = DEFAULT_PATTER
 
     ``root`` is a folder or a glob, as for the load.
     """
-    return spark.createDataFrame(list_files(spark, root, pattern), MANIFEST_SCHEMA)
+    listed = with_sizes(spark, present_files(spark, root, pattern), root, pattern)
+    return listed.select("file_path", "size_bytes", utc_time(F.col("modified_ms")).alias("modified_at"))

@@ -39,7 +39,8 @@ from farebox.plans.line_audits import KEPT_LINES_SQL, PROJECT_TRIPS_SQL, first_a
 from farebox.schema import LINE_SCHEMA, TRIP_SCHEMA
 from farebox.session import work_dir
 from farebox.sources.tables import table_path
-from farebox.streaming.incremental import FILE_AGE_LIMIT, upsert_partitions
+from farebox.sources.file_record import FILE_AGE_LIMIT
+from farebox.streaming.incremental import upsert_partitions
 
 LATE_AFTER = "24 hours"
 PERIOD_END_TIME = f"{PERIOD_END} 00:00:00"

@@ -142,30 +142,32 @@ def test_load_trips_twice(spark, folder, scratch_dir):
 def test_load_new_files_loads_each_file_once(spark, folder, scratch_dir):
     root, files = folder
     out = os.path.join(scratch_dir, f"inc-{uuid.uuid4().hex[:8]}")
-    first = incremental.load_new_files(spark, root, out + "/table", out + "/ckpt", max_files_per_batch=1)
-    n_first = incremental.read_trip_table(spark, out + "/table").count()
+    table = f"inc_{uuid.uuid4().hex[:8]}"
+    first = incremental.load_new_files(spark, root, table, out + "/ckpt", max_files_per_batch=1)
+    n_first = spark.table(table).count()
     good, _ = _expected(files)
     assert n_first == len(good)
     assert first.batches >= 2
     # A re-delivered file (same path, new time) and a new file.
     _write(root, "landing/b.csv", files["landing/b.csv"], crlf=True)
     _write(root, "landing/g.csv", [EXPECTED_HEADER, BASE])
-    incremental.load_new_files(spark, root, out + "/table", out + "/ckpt")
-    assert incremental.read_trip_table(spark, out + "/table").count() == n_first + 1
-    incremental.load_new_files(spark, root, out + "/table", out + "/ckpt")
-    assert incremental.read_trip_table(spark, out + "/table").count() == n_first + 1
+    incremental.load_new_files(spark, root, table, out + "/ckpt")
+    assert spark.table(table).count() == n_first + 1
+    incremental.load_new_files(spark, root, table, out + "/ckpt")
+    assert spark.table(table).count() == n_first + 1
 
 
 def test_daily_report_follows_table(spark, folder, scratch_dir):
     root, _ = folder
     out = os.path.join(scratch_dir, f"rep-{uuid.uuid4().hex[:8]}")
-    incremental.load_new_files(spark, root, out + "/table", out + "/ckpt")
-    incremental.refresh_daily_trend(spark, out + "/table", out + "/report", out + "/rckpt")
+    name = f"rep_{uuid.uuid4().hex[:8]}"
+    incremental.load_new_files(spark, root, name, out + "/ckpt")
+    incremental.refresh_daily_trend(spark, name, out + "/report", out + "/rckpt")
     _write(root, "landing/h.csv", [EXPECTED_HEADER, BASE, _with(1, "2016-03-02 10:00:00")])
-    incremental.load_new_files(spark, root, out + "/table", out + "/ckpt")
-    incremental.refresh_daily_trend(spark, out + "/table", out + "/report", out + "/rckpt")
+    incremental.load_new_files(spark, root, name, out + "/ckpt")
+    incremental.refresh_daily_trend(spark, name, out + "/report", out + "/rckpt")
     report = {str(r.trip_date): r.trips for r in incremental.read_daily_report(spark, out + "/report").collect()}
-    table = incremental.read_trip_table(spark, out + "/table")
+    table = spark.table(name)
     want = {str(r.trip_date): r.trips for r in daily_trip_trend(table).collect()}
     assert report == want
 
@@ -249,16 +251,19 @@ def test_retry_after_failed_append_leaves_one_run(spark, folder, scratch_dir, mo
     good, _ = _expected(files)
     out = os.path.join(scratch_dir, f"retry-{uuid.uuid4().hex[:8]}")
     table = f"retry_{uuid.uuid4().hex[:8]}"
-    real_append = load.append_table
+    real_folder = load.stage_folder
     attempts = []
 
-    def append_failing_once(*args, **kwargs):
+    def folder_switch_failing_once(*args, **kwargs):
+        rows, switch = real_folder(*args, **kwargs)
+
+        def failing() -> None:
+            raise RuntimeError("storage unavailable after the table has the new rows")
+
         attempts.append(1)
-        if len(attempts) == 1:
-            raise RuntimeError("storage unavailable during the first append")
-        return real_append(*args, **kwargs)
+        return rows, failing if len(attempts) == 1 else switch
 
-    monkeypatch.setattr(load, "append_table", append_failing_once)
+    monkeypatch.setattr(load, "stage_folder", folder_switch_failing_once)
     load.scheduled_daily_load(
         spark, root, out + "/parquet", table, table_path=out + "/table", retry_delay_seconds=0
     )
@@ -318,9 +323,9 @@ def test_command_line_load(spark, folder, scratch_dir):
     )
     assert (result["good_rows"], result["bad_rows"]) == (len(good), len(bad))
     assert spark.table(table).count() == len(good)
-    new = main(["load-new", "--input", root, "--table-path", out + "/inc", "--checkpoint", out + "/ckpt"], spark=spark)
-    assert new["rows_read"] > 0
-    assert spark.read.parquet(out + "/inc").count() == len(good)
+    new = main(["load-new", "--input", root, "--output-table", table, "--checkpoint", out + "/ckpt"], spark=spark)
+    assert (new["good_rows"], new["bad_rows"]) == (len(good), len(bad))
+    assert spark.table(table).count() == 2 * len(good)
 
 
 def test_load_of_folder_without_lines(spark, scratch_dir):
@@ -373,18 +378,18 @@ def test_incremental_load_stopped_midway_and_restarted(spark, folder, scratch_di
     root, files = folder
     good, _ = _expected(files)
     out = os.path.join(scratch_dir, f"stop-{uuid.uuid4().hex[:8]}")
-    running = incremental.start_new_file_streams(
-        spark, root, out + "/table", out + "/ckpt",
-        max_files_per_batch=1, trigger={"processingTime": "2 seconds"},
-    )[0]
+    name = f"stop_{uuid.uuid4().hex[:8]}"
+    running = incremental.start_new_file_stream(
+        spark, root, name, out + "/ckpt", max_files_per_batch=1, trigger={"processingTime": "2 seconds"},
+    )
     deadline = time.time() + 120
     while time.time() < deadline and not any(p.get("numInputRows", 0) for p in running.recentProgress):
         time.sleep(0.5)
     running.stop()
-    partial = incremental.read_trip_table(spark, out + "/table").count()
+    partial = spark.table(name).count()
     assert 0 < partial < len(good)
-    incremental.load_new_files(spark, root, out + "/table", out + "/ckpt")
-    table = incremental.read_trip_table(spark, out + "/table")
+    incremental.load_new_files(spark, root, name, out + "/ckpt")
+    table = spark.table(name)
     assert table.count() == len(good)
     assert table.exceptAll(load.project_trips(load.split_data_lines(load.landing_lines(spark, root)).where(
         load.is_kept()))).count() == 0
@@ -429,8 +434,8 @@ def test_dashboard_over_loaded_tables(spark, folder, scratch_dir):
     out = os.path.join(scratch_dir, f"named-{uuid.uuid4().hex[:8]}")
     full, new = f"full_{uuid.uuid4().hex[:8]}", f"new_{uuid.uuid4().hex[:8]}"
     cli.main(["load", "--input", root, "--parquet-output", out + "/p", "--output-table", full, "--table-path", out + "/t", "--detect-types"], spark)
-    cli.main(["load-new", "--input", root, "--table-path", out + "/n", "--checkpoint", out + "/c", "--output-table", new], spark)
-    cli.main(["load-new", "--input", root, "--table-path", out + "/n", "--checkpoint", out + "/c", "--output-table", new], spark)
+    cli.main(["load-new", "--input", root, "--checkpoint", out + "/c", "--output-table", new], spark)
+    cli.main(["load-new", "--input", root, "--checkpoint", out + "/c", "--output-table", new], spark)
     for table in (full, new):
         reports = {r: f"{table}_{r}" for r in ("payment", "day", "hour")}
         cli.main(["dashboard", "--trip-table", table, *[x for r, t in reports.items() for x in (f"--{r}-table", t)]], spark)
