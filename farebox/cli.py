@@ -3,6 +3,8 @@
     python -m farebox load --input s3a://bucket/landing --parquet-output s3a://bucket/trips \\
         --output-table taxi.trips [--rejects-table taxi.trip_rejects] [--retries 1]
     python -m farebox load-new --input ... --output-table taxi.trips --checkpoint ... [--run 2016-04-15]
+    python -m farebox daily --input ... --output-table taxi.trips --checkpoint ... --payment-table ... \\
+        --day-table ... --hour-table ...
     python -m farebox dashboard --trip-table taxi.trips --payment-table ... \\
         --day-table ... --hour-table ...
 
@@ -19,11 +21,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from farebox.plans.daily_flow import load_to_dashboard
 from farebox.plans.load import load_trips, run_with_retry
 from farebox.plans.outputs import refresh_dashboard
 from farebox.sources.landing import DEFAULT_PATTERN
 from farebox.sources.tables import trip_records
-from farebox.streaming.incremental import load_new_files
+from farebox.streaming.incremental import IncrementalRun, load_new_files
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,6 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     new.add_argument("--run", default="", help="name of this run in the run history, such as its date")
     new.add_argument("--detect-types", action="store_true", help="give a new table the column types its rows show")
 
+    daily = sub.add_parser("daily", help="incremental load, then rebuild the dashboard tables from its table")
+    for flag in ("--input", "--output-table", "--checkpoint", "--payment-table", "--day-table", "--hour-table"):
+        daily.add_argument(flag, required=True)
+    daily.add_argument("--pattern", default=DEFAULT_PATTERN)
+    daily.add_argument("--rejects-table", default=None)
+    daily.add_argument("--run", default="", help="name of this run in the run history, such as its date")
+
     dash = sub.add_parser("dashboard", help="rebuild the dashboard tables from the trip table")
     trips = dash.add_mutually_exclusive_group(required=True)
     trips.add_argument("--trip-table", help="catalog table that the loads append to")
@@ -63,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _counts(run: IncrementalRun) -> dict[str, int]:
+    return {"batches": run.batches, "rows_read": run.rows_read, "good_rows": run.good_rows, "bad_rows": run.bad_rows}
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> dict:
     args = _parser().parse_args(sys.argv[1:] if argv is None else argv)
     session = spark or SparkSession.builder.appName(f"farebox-{args.command}").getOrCreate()
@@ -97,7 +111,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
             pattern=args.pattern,
             detect_types=args.detect_types,
         )
-        result = {"batches": run.batches, "rows_read": run.rows_read, "good_rows": run.good_rows, "bad_rows": run.bad_rows}
+        result = _counts(run)
+    elif args.command == "daily":
+        tables = {"payment": args.payment_table, "day": args.day_table, "hour": args.hour_table}
+        run = load_to_dashboard(
+            session, args.input, args.output_table, args.checkpoint, tables,
+            pattern=args.pattern, rejects_table=args.rejects_table, run=args.run,
+        )
+        result = {**_counts(run), "tables": tables}
     else:
         tables = {"payment": args.payment_table, "day": args.day_table, "hour": args.hour_table}
         trips = session.table(args.trip_table) if args.trip_table else trip_records(session, args.data_dir)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from farebox.functions.casts import double_or_null, int_or_null
 from farebox.functions.fields import field, split_csv_fields, strip_cr
-from farebox.schema import N_TRIP_FIELDS, TRIP_FIELDS
+from farebox.schema import N_TRIP_FIELDS, TRIP_COLUMNS, TRIP_FIELDS
+from farebox.session import broadcast_if_small
 
 REJECT_REASON = f"too few fields: fewer than {N_TRIP_FIELDS}"
 
@@ -83,3 +84,30 @@ def table_lines(trip_lines: DataFrame, data_only: bool = True) -> DataFrame:
     """Lines of the ``trip_lines`` table without their ``\\r``; data lines only by default."""
     df = trip_lines.select("file_path", "line_no", strip_cr(F.col("line")).alias("line"))
     return df.where(F.col("line_no") > 1) if data_only else df
+
+
+def column_order(header_fields: Column) -> Column:
+    """Where each trip column stands (from 1) in a header that names all 19 in another order; else NULL.
+
+    Letter case and spaces around names do not matter. NULL means that fields are in trip order.
+    """
+    names = F.transform(header_fields, lambda name: F.lower(F.trim(name)))
+    places = F.transform(F.array(*[F.lit(c.lower()) for c in TRIP_COLUMNS]), lambda c: F.array_position(names, c).cast("int"))
+    in_order = places == F.sequence(F.lit(1), F.lit(N_TRIP_FIELDS))
+    return F.when((F.size(header_fields) == N_TRIP_FIELDS) & ~F.array_contains(places, 0) & ~in_order, places)
+
+
+def fields_by_header(split_lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Put the fields of each line into trip order, as its file's header names them.
+
+    ``headers`` holds the split first line of each file (file_path, fields). Only files with
+    another order than the trip columns' are joined, so lines stay where they were read as long as the
+    list of those files is small.
+    """
+    orders = headers.select("file_path", column_order(F.col("fields")).alias("order_")).where("order_ IS NOT NULL")
+    path_bytes = 500
+    ordered = split_lines.join(broadcast_if_small(orders, orders.count(), path_bytes), "file_path", "left")
+    sorted_fields = F.transform("order_", lambda place: F.get("fields", place - 1))
+    return ordered.withColumn(
+        "fields", F.when(F.col("order_").isNull() | ~is_kept(), F.col("fields")).otherwise(sorted_fields)
+    ).select(*split_lines.columns)

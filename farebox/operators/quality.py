@@ -158,3 +158,13 @@ def apply_schema(trips: DataFrame, detected: dict[str, str]) -> DataFrame:
         else:
             cols.append(F.col(f.name).cast(target).alias(f.name))
     return trips.select(*cols)
+
+
+def filled_columns(table: DataFrame) -> DataFrame:
+    """``column_name, table_type, filled_rows`` of every column; NaN and empty text count as filled."""
+    counts = table.agg(*[F.count(F.col(c)).alias(c) for c in table.columns])
+    columns = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(type_name(f.dataType)).alias("table_type"), F.col(f.name).alias("filled_rows"))
+        for f in table.schema.fields
+    ])
+    return counts.select(F.inline(columns))

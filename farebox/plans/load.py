@@ -28,15 +28,18 @@ from pyspark.sql import functions as F
 
 from farebox.functions.money import revenue
 from farebox.operators.loading import (
+    fields_by_header,
     is_kept,
     line_counts,
     project_trips,
     quarantine,
 )
 from farebox.schema import EXPECTED_HEADER
-from farebox.sinks.load_tables import stage_load
+from farebox.session import broadcast_if_small, work_dir
+from farebox.sinks.load_tables import cast_to, stage_load
 from farebox.sinks.switching import stage_folder, stage_table
 from farebox.sinks.writers import conform, record_tap, write_table
+from farebox.sources.file_record import present_files
 from farebox.sources.landing import DEFAULT_PATTERN, scan_lines_flagged
 
 
@@ -83,6 +86,7 @@ def load_trips(
     tap_fraction: float | None = None,
     detect_types: bool = False,
     run_id: str | None = None,
+    by_header: bool = False,
 ) -> LoadReport:
     """Load every file under ``root`` matching ``pattern``; see the module docstring.
 
@@ -92,11 +96,15 @@ def load_trips(
     ``tap_dir`` asks for a JSON text copy of the loaded records (all of them, or
     a ``tap_fraction`` sample) for inspection. With ``detect_types`` a new table takes its
     column types from the loaded rows; later loads follow the table's types without it.
-    Without a ``run_id`` every call adds its rows to the table.
+    Without a ``run_id`` every call adds its rows to the table. ``by_header`` takes each file's
+    columns in the order that its header names, for the price of one more pass for the headers.
     """
     lines = landing_lines(spark, root, pattern)
+    split = split_data_lines(lines)
+    if by_header:
+        split = fields_by_header(split, lines.where("is_first").select("file_path", "fields"))
     report = load_lines(
-        split_data_lines(lines), parquet_dir, table, rejects_table, table_path=table_path, rejects_path=rejects_path,
+        split, parquet_dir, table, rejects_table, table_path=table_path, rejects_path=rejects_path,
         tap_dir=tap_dir, tap_fraction=tap_fraction, detect_types=detect_types, run_id=run_id,
     )
     return replace(report, files=len(lines.inputFiles()))
@@ -219,3 +227,60 @@ def header_mismatch_files(spark: SparkSession, root: str, pattern: str = DEFAULT
     return lines.where(F.col("is_first") & (F.col("line") != EXPECTED_HEADER)).select(
         "file_path", F.col("line").alias("header")
     )
+
+
+@dataclass(frozen=True)
+class CheckedLoad:
+    """``files`` has a row per file: file_path, passed, reason (NULL if it passed) and loaded_rows."""
+
+    report: LoadReport
+    files: DataFrame
+
+
+def checked_load(
+    spark: SparkSession, root: str, parquet_dir: str, table: str, rejects_table: str | None = None,
+    *, pattern: str = DEFAULT_PATTERN, **options,
+) -> CheckedLoad:
+    """Check the first line of every file, then load only the files that pass, as ``load_trips`` does.
+
+    A file passes if it starts with the exact 19-column header. The verdicts are written before any
+    row is loaded and stay below ``spark.checkpoint.dir``; zero-byte files have no header and fail.
+    """
+    lines = landing_lines(spark, root, pattern)
+    headers = lines.where("is_first").select("file_path", F.col("line").alias("header"))
+    passed = F.coalesce(F.col("header") == EXPECTED_HEADER, F.lit(False))
+    reason = F.when(F.col("header").isNull(), "empty file").when(~passed, "header does not name the 19 trip columns in order")
+    verdicts_path = work_dir(spark, "file-checks")
+    present_files(spark, root, pattern).join(headers, "file_path", "left").select(
+        "file_path", passed.alias("passed"), reason.alias("reason")
+    ).write.parquet(verdicts_path)
+    verdicts = spark.read.schema("file_path string, passed boolean, reason string").parquet(verdicts_path)
+    good_files = verdicts.where("passed").select("file_path")
+    chosen = split_data_lines(lines).join(broadcast_if_small(good_files, good_files.count(), 500), "file_path", "left_semi")
+    report = load_lines(chosen, parquet_dir, table, rejects_table, **options)
+    loaded = chosen.where(is_kept()).groupBy("file_path").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    files = verdicts.join(loaded, "file_path", "left").withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0)))
+    return CheckedLoad(replace(report, files=good_files.count()), files)
+
+
+def table_differences(delivered: DataFrame, table: DataFrame) -> DataFrame:
+    """The distinct rows that two bags of trips hold in different numbers: ``file_rows`` and ``table_rows``.
+
+    Rows compare on all columns of ``table``; NULL equals NULL and NaN equals NaN. Copies are
+    counted within each task first, and one shuffle brings both sides' counts together.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = cast_to(delivered, table.schema).select("*", one.alias("file_rows"), none.alias("table_rows")).union(
+        table.select("*", none.alias("file_rows"), one.alias("table_rows"))
+    )
+    return (
+        both.groupBy(*table.columns)
+        .agg(F.sum("file_rows").alias("file_rows"), F.sum("table_rows").alias("table_rows"))
+        .where("file_rows <> table_rows")
+    )
+
+
+def reconcile_table_with_files(spark: SparkSession, root: str, table: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The trips that ``table`` holds more or less often than the files below ``root`` give them."""
+    kept = split_data_lines(landing_lines(spark, root, pattern)).where(is_kept())
+    return table_differences(project_trips(kept), spark.table(table))
