@@ -14,6 +14,9 @@ as hubs, until each bucket left is one group. So every two nodes that meet are c
 other links have already joined them, and the many pairs within a group of near copies are mostly
 spared. Each comparison reads both whole texts.
 
+Two texts can share many buckets, but count as a pair only in the one of the first two collections in
+which they agree, so a pair is formed and compared once.
+
 Pairs that cannot be similar are told by their sizes and parities. The parity of a set has
 ``64 * PARITY_WORDS`` bits, and each shingle flips one of them. Two sets differ in at least as many
 shingles as their parities differ in bits, so no similar pair is passed over.
@@ -43,6 +46,8 @@ PARITY_WORDS = 4
 _SEEDS = mixed(np.arange(1000, 1000 + COLLECTIONS * COLLECTION_HASHES, dtype=np.uint64))
 _FACTORS = mixed(_SEEDS) | np.uint64(1)
 _LEFT, _RIGHT = np.triu_indices(COLLECTIONS, 1)
+# A key's lowest byte is the number of its table.
+_TABLE = np.arange(len(_LEFT), dtype=np.uint64)
 
 
 def _shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -61,7 +66,7 @@ def _collections(shingles: np.ndarray) -> np.ndarray:
     out = np.zeros(COLLECTIONS, np.uint64)
     for k in range(COLLECTION_HASHES):
         out = mixed(out + parts[:, k])
-    return out
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
@@ -82,7 +87,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 batch.column("text_hash"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(names, pa.binary()),
-                pa.array([_collections(s).view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([_collections(s) if len(s) else None for s in sets], pa.list_(pa.int32())),
                 pa.array([_parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ],
             names=["row", "doc_id", "text_hash", "n_shingles", "set_id", "collections", "parity"],
@@ -94,12 +99,43 @@ def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 1000):
             part = batch.slice(k, 1000)
-            values = part.column("collections").flatten().to_numpy().view(np.uint64).reshape(-1, COLLECTIONS)
-            keys = mixed(mixed(values[:, _LEFT] + np.arange(len(_LEFT), dtype=np.uint64)) + values[:, _RIGHT])
+            values = part.column("collections").flatten().to_numpy().view(np.uint32).reshape(-1, COLLECTIONS).astype(np.uint64)
+            keys = (mixed(mixed(values[:, _LEFT] + (_TABLE << np.uint64(32))) + values[:, _RIGHT]) & ~np.uint64(255)) | _TABLE
             nodes = np.repeat(part.column("node").to_numpy(), len(_LEFT))
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(nodes)], names=["key", "node"])
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by key, those whose key occurs again, and whether it occurs over SMALL_BUCKET times.
+
+    A run that reaches over a batch's end is held back until its length is known or over the limit.
+    """
+    keys, nodes, going = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+
+    def rows(upto: int, sizes: np.ndarray) -> pa.RecordBatch:
+        size = np.repeat(sizes, sizes)[:upto]
+        large = (size > SMALL_BUCKET) | (keys[:upto] == going if going is not None else False)
+        kept = large | (size > 1)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys[:upto][kept]), pa.array(nodes[:upto][kept]), pa.array(large[kept])], names=["key", "node", "is_large"]
+        )
+
+    for batch in batches:
+        keys = np.concatenate((keys, batch.column("key").to_numpy()))
+        nodes = np.concatenate((nodes, batch.column("node").to_numpy()))
+        if not len(keys):
+            continue
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        sizes = np.diff(starts, append=len(keys))
+        known_large = sizes[-1] > SMALL_BUCKET or keys[-1] == going
+        upto = len(keys) if known_large else int(starts[-1])
+        yield rows(upto, sizes)
+        going = int(keys[-1]) if known_large else None
+        keys, nodes = keys[upto:], nodes[upto:]
+    if len(keys):
+        yield rows(len(keys), np.array([len(keys)]))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose shingle sets are similar enough. Each hub's own text (b is null) precedes its pairs."""
     own = None
@@ -169,8 +205,9 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
     ``nodes`` has node, doc_id, text_hash, n_shingles, collections and parity, one row per distinct set.
     """
     keys = nodes.select("node", "collections").mapInArrow(_table_keys, "key long, node long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(keys.join(shared, "key"), "buckets")
+    members = stored(
+        keys.repartition("key").sortWithinPartitions("key").mapInArrow(_met, "key long, node long, is_large boolean"), "buckets"
+    )
     if members.isEmpty():
         return None
     wanted = nodes.join(members.select("node").distinct(), "node").select(
@@ -182,12 +219,11 @@ def _linked_nodes(nodes: DataFrame, documents: DataFrame) -> DataFrame | None:
         ).select("node", "text"),
         "bucket-texts",
     )
-    members = stored(members.join(nodes.select("node", "n_shingles", "parity"), "node"), "bucket-members")
-    small = members.where(F.col("size") <= SMALL_BUCKET)
-    large = members.where(F.col("size") > SMALL_BUCKET)
+    members = stored(members.join(nodes.select("node", "n_shingles", "parity", "collections"), "node"), "bucket-members")
+    small, large = members.where("not is_large"), members.where("is_large")
     links = stored(confirmed(_all_pairs(small), texts), "confirmed")
     # The first turn has about FIRST_HUBS hubs in the largest bucket, the last one takes all nodes left.
-    share = FIRST_HUBS / (large.agg(F.max("size")).first()[0] or 1)
+    share = FIRST_HUBS / (large.groupBy("key").count().agg(F.max("count")).first()[0] or 1)
     while True:
         groups = connected(links)
         named = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -209,14 +245,26 @@ def _can_be_similar() -> Column:
     return sizes & (flipped * (100 + MIN_PERCENT) <= (F.col("n_shingles") + F.col("size_a")) * (100 - MIN_PERCENT))
 
 
+def _meet_here_first() -> Column:
+    """Whether the bucket's two collections are the first two in which the pair agrees."""
+    agree = sum(
+        F.shiftleft((F.col("collections")[k] == F.col("collections_a")[k]).cast("int"), k) for k in range(COLLECTIONS)
+    )
+    table = (F.col("key").bitwiseAND(F.lit(255)) + 1).cast("int")
+    own = [(1 << int(i)) | (1 << int(j)) for i, j in zip(_LEFT, _RIGHT, strict=True)]
+    upto = [(2 << int(j)) - 1 for j in _RIGHT]
+    return agree.bitwiseAND(F.element_at(F.lit(upto), table)) == F.element_at(F.lit(own), table)
+
+
 def _as_a(members: DataFrame, *columns: Column) -> DataFrame:
-    return members.select("key", F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("parity").alias("parity_a"), *columns)
+    renamed = {"node": "a", "n_shingles": "size_a", "parity": "parity_a", "collections": "collections_a"}
+    return members.select("key", *[F.col(old).alias(new) for old, new in renamed.items()], *columns)
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
     """Every pair that meets in a bucket and can be similar: a and b."""
-    pairs = members.join(_as_a(members), "key").where((F.col("a") < F.col("node")) & _can_be_similar())
-    return pairs.select("a", F.col("node").alias("b")).distinct()
+    pairs = members.join(_as_a(members), "key").where((F.col("a") < F.col("node")) & _can_be_similar() & _meet_here_first())
+    return pairs.select("a", F.col("node").alias("b"))
 
 
 def _hub_pairs(members: DataFrame, is_hub: Column) -> DataFrame:
@@ -224,8 +272,9 @@ def _hub_pairs(members: DataFrame, is_hub: Column) -> DataFrame:
     hubs = _as_a(members.where(is_hub), F.col("component").alias("component_a"))
     # Two hubs are one pair, not two.
     once = ~is_hub | (F.col("a") < F.col("node"))
-    pairs = members.join(hubs, "key").where((F.col("component") != F.col("component_a")) & once & _can_be_similar())
-    return pairs.select("a", F.col("node").alias("b")).distinct()
+    apart = F.col("component") != F.col("component_a")
+    pairs = members.join(hubs, "key").where(apart & once & _can_be_similar() & _meet_here_first())
+    return pairs.select("a", F.col("node").alias("b"))
 
 
 def _grouped_rows(documents: DataFrame) -> DataFrame:
@@ -236,7 +285,7 @@ def _grouped_rows(documents: DataFrame) -> DataFrame:
     source = documents.select("doc_id", "text")
     sketches = stored(
         documents.select("row", "doc_id", "text").withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-            _sketch, "row long, doc_id long, text_hash long, n_shingles long, set_id binary, collections array<long>, parity array<long>"
+            _sketch, "row long, doc_id long, text_hash long, n_shingles long, set_id binary, collections array<int>, parity array<long>"
         ),
         "sketches",
     )

@@ -117,6 +117,20 @@ def test_every_pair_in_a_large_bucket_is_found(spark):
     assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in texts}
 
 
+def test_shared_keys_are_found_across_batches():
+    draw = np.random.default_rng(4)
+    for _ in range(40):
+        sizes = draw.choice([1, 1, 2, 8, 9, 30], 25)
+        keys = np.repeat(np.arange(25), sizes)
+        cuts = [0, *np.sort(draw.integers(0, len(keys), 9)), len(keys)]
+        batches = [
+            pa.RecordBatch.from_arrays([pa.array(keys[a:b]), pa.array(np.arange(a, b))], names=["key", "node"])
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+        ]
+        got = [tuple(r.values()) for batch in near_duplicates._met(iter(batches)) for r in batch.to_pylist()]
+        assert got == [(k, i, bool(sizes[k] > 8)) for i, k in enumerate(keys) if sizes[k] > 1]
+
+
 @pytest.mark.parametrize("most_together", [1, 1000])
 def test_repeated_passages_equal_brute_force(rows, docs, empty, most_together):
     length = 100
