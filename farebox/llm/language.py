@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox._udf import ship_by_value
+from farebox.llm.storage import set_aside
 from farebox.llm.text_arrays import grouped
 
 ship_by_value(__name__)
@@ -25,6 +26,7 @@ SIZES = (1, 2, 3)
 # Languages with the most training texts are learned, up to this many; it bounds the matrix.
 MAX_LANGUAGES = 256
 UNKNOWN = "und"
+ADDED = ("lang_pred", "lang_score")
 _PAD = " " * max(SIZES)
 
 
@@ -113,14 +115,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and lang_score (the language's probability given the text) to each row.
 
     Only text is looked at. Null texts, texts without a letter, and all texts if nothing was
-    learned, get ``und`` with score 0. Other columns, nulls and repeated rows pass unchanged.
+    learned, get ``und`` with score 0. Other columns, nulls and repeated rows pass unchanged;
+    columns named like an added one are replaced.
     """
+    documents = documents.drop(*ADDED)
     schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_prior, model.log_probability))
     return documents.mapInArrow(_scorer(shared), schema)
 
 
 def in_known_language(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` whose text is in a learned language with at least ``min_score``."""
-    found = identify(documents, model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score)).select(*documents.columns)
+    """The rows of ``documents`` whose text is in a learned language with at least ``min_score``; all columns stay."""
+    rows, columns = set_aside(documents, set(ADDED))
+    found = identify(rows, model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= min_score)).select(*columns)

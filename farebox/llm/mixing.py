@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import stored
+from farebox.llm.storage import set_aside, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 # Offsets are multiples of 2^-20, which keeps the running sums exact for whole rates.
 OFFSET_STEPS = 2**20
+ADDED = ("source_size", "target", "copies")
 
 
 def word_count(text: Column) -> Column:
@@ -64,12 +65,14 @@ def mix(
     """Decide how often the mix takes each row.
 
     ``documents`` has doc_id, source and size (a whole number, not null) and may have more
-    columns, which are passed on. Adds source_size, target (of the row's source) and copies.
+    columns, which are passed on. Adds source_size, target (of the row's source) and copies, in place
+    of columns of these names.
 
     Null sources form a source of their own, placed last. Rows of size 0 take part but add
     nothing. Repeated rows are separate rows, each with its own copies. An empty table gives an
     empty result. The same rows and seed give the same copies.
     """
+    documents = documents.drop(*ADDED)
     order = ["source", "size", F.xxhash64("doc_id"), "doc_id"]
     ordered = stored(
         documents.repartitionByRange(*order)
@@ -100,11 +103,15 @@ def mix(
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: the rows of ``documents``, each as often as the mix takes it."""
-    sized = documents.withColumn("size", word_count(F.col("text")))
+    """The mix itself: the rows of ``documents`` (doc_id, source, text), each as often as the mix takes it.
+
+    All columns come back as they were, whatever their names. Null texts and texts without words have
+    size 0 and are left out, as are all rows that the mix takes no copy of; see ``mix`` for the rest.
+    """
+    rows, columns = set_aside(documents, {"size", *ADDED})
     return (
-        mix(sized, **options)
+        mix(rows.withColumn("size", word_count(F.col("text"))), **options)
         .where("copies > 0")
         .withColumn("copy_", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-        .select(*documents.columns)
+        .select(*columns)
     )

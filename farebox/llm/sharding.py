@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.storage import broadcast_if_small, stored
+from farebox.llm.storage import broadcast_if_small, set_aside, stored
 
 SHARD_BYTES = 64 * 2**20
 HASH_BITS, KEY_BITS, ROUND_BITS = 63, 40, 9
@@ -29,10 +29,11 @@ def shard(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id
     """Add each row's shard (its hash prefix, as text of 0 and 1) and that shard's size.
 
     ``documents`` has the key and n_bytes (not null); other columns are passed on. Adds shard,
-    shard_bytes and shard_rows. No shard exceeds ``max_bytes``, except one that holds a single
+    shard_bytes and shard_rows, in place of columns of these names. No shard exceeds ``max_bytes``, except one that holds a single
     row larger than that. One shard with an empty name takes everything if it fits. Null keys
     and repeated rows are spread by their place in the table; an empty table gives no shards.
     """
+    documents = documents.drop("shard", "shard_bytes", "shard_rows")
     key_bits = F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
     row_bits = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - (HASH_BITS - KEY_BITS))
     rows = stored(
@@ -70,10 +71,17 @@ def shard(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> None:
-    """Write ``documents`` as Parquet, one folder ``shard=<prefix>`` per shard (``shard=all`` if one holds all)."""
-    sized = documents.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
+    """Write ``documents`` as Parquet, one folder ``shard=<prefix>`` per shard (``shard=all`` if one holds all).
+
+    All columns are written as they are; a null text counts 0 bytes. A table that already has a
+    column named shard is refused, since the folders would hide it.
+    """
+    if "shard" in [c.lower() for c in documents.columns]:
+        raise ValueError("rename the column shard: the folders of the shards take that name")
+    rows, columns = set_aside(documents, {"n_bytes", "shard_bytes", "shard_rows"})
+    sized = rows.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
     named = shard(sized, max_bytes).withColumn("shard", F.when(F.col("shard") == "", "all").otherwise(F.col("shard")))
-    named.select(*documents.columns, "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    named.select(*columns, "shard").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(documents: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import work_dir
@@ -27,3 +27,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
     """Mark ``df`` for broadcasting if its counted rows fit the bound; else leave the join to Spark."""
     return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else df
+
+
+def set_aside(rows: DataFrame, taken: set[str]) -> tuple[DataFrame, list[Column]]:
+    """Rename the columns of ``rows`` whose names an operator needs for itself.
+
+    Also returns the expressions that bring all columns back under their own names.
+    """
+    names = {c: f"set_aside_{i}" if c.lower() in taken else c for i, c in enumerate(rows.columns)}
+    return rows.withColumnsRenamed(names), [F.col(new).alias(old) for old, new in names.items()]

@@ -45,7 +45,7 @@ _LETTER[65:91] = _LETTER[97:123] = True
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers each distinct piece's ids."""
+    """Encodes texts piece by piece and remembers each distinct piece's ids, if the tokenizer allows it."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -55,6 +55,11 @@ class PieceEncoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
+        # Some tokenizers encode the white space between words too; their texts are not cut.
+        self._by_piece = True
+        probe = " It's a  first\n\nline, 3.5 times\tas l\u00f6ng "
+        cut, _ = self.encode(pa.array([probe]), 0)
+        self._by_piece = np.array_equal(cut[:-1], self._encode_each([probe])[0])
 
     def _forget(self) -> None:
         self._hashes = np.zeros(0, np.uint64)
@@ -87,8 +92,14 @@ class PieceEncoder:
         order = np.argsort(merged)
         self._hashes, self._slots = merged[order], np.concatenate((self._slots, slots))[order]
 
+    def _encode_whole(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.append(x, np.uint32(end_id)) for x in self._encode_each([t or "" for t in texts.to_pylist()])]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and where each text starts."""
+        if not self._by_piece:
+            return self._encode_whole(texts, end_id)
         data, edges = utf8(texts)
         starts, ends, _ = word_spans(data, edges)
         cuts = np.flatnonzero(_LETTER[data[:-1]] & _CUT_BEFORE[data[1:]]) + 1

@@ -2,8 +2,9 @@
 
 List changes (an entry is added or removed on a day) become validity intervals. A capture is
 looked up by its host and every parent domain, and is blocked if one of them was listed at fetch
-time. Intervals of an entry do not overlap and are cut at year ends, and the join is on entry and
-year: a capture meets at most the few intervals of one year, however often an entry changed.
+time. Intervals of an entry do not overlap. Closed ones are cut at year ends and joined on entry and
+year: a capture meets at most the few intervals of one year, however often an entry changed. An entry
+has at most one open interval per category, which is joined on the entry alone.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ def domains(name: Column) -> Column:
 
 
 def validity(changes: DataFrame) -> DataFrame:
-    """Turn changes (entry, category, listed, changed_at) into intervals cut at year ends.
+    """Turn changes (entry, category, listed, changed_at) into intervals, closed ones cut at year ends.
 
-    Returns entry, category, year, valid_from and valid_to (not included; null: still valid).
-    Several changes of an entry at one time count as one, and listing wins. Rows with a null in
-    entry, category, listed or changed_at are no changes.
+    Returns entry (in lower case), category, year, valid_from and valid_to (not included). Entries
+    still listed have no year and no valid_to. Several changes of an entry at one time count as one,
+    and listing wins. Rows with a null in entry, category, listed or changed_at are no changes.
     """
-    once = changes.dropna(subset=["entry", "category", "listed", "changed_at"]).groupBy("entry", "category", "changed_at").agg(F.max("listed").alias("listed"))
+    once = changes.withColumn("entry", F.lower("entry")).dropna(subset=["entry", "category", "listed", "changed_at"]).groupBy("entry", "category", "changed_at").agg(F.max("listed").alias("listed"))
     in_time = Window.partitionBy("entry", "category").orderBy("changed_at")
     spans = (
         once.withColumn("was", F.lag("listed", 1, False).over(in_time))
@@ -41,12 +42,11 @@ def validity(changes: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("changed_at").over(in_time))
         .where("listed")
     )
-    # Open intervals reach to the year after the current one; captures cannot be younger.
-    last = F.year(F.coalesce(F.col("valid_to"), F.greatest(F.current_timestamp(), "changed_at"))) + F.when(F.col("valid_to").isNull(), 1).otherwise(0)
+    years = F.sequence(F.year("changed_at"), F.year("valid_to"))
     return spans.select(
-        F.lower("entry").alias("entry"),
+        "entry",
         "category",
-        F.explode(F.sequence(F.year("changed_at"), last)).alias("year"),
+        F.explode_outer(years).alias("year"),
         F.col("changed_at").alias("valid_from"),
         "valid_to",
     )
@@ -62,9 +62,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     # Equal hosts fetched at one time share their verdict, so it is looked up once.
     wanted = named.select("host", "fetched_at").dropna().distinct()
     active = (F.col("fetched_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
+    looked_up = wanted.select("host", "fetched_at", F.year("fetched_at").alias("year"), F.explode(domains(F.col("host"))).alias("entry"))
+    entries = validity(changes)
+    closed = looked_up.join(entries.where("year is not null"), ["entry", "year"])
+    still_open = looked_up.join(entries.where("year is null").drop("year"), "entry")
     listed = (
-        wanted.select("host", "fetched_at", F.year("fetched_at").alias("year"), F.explode(domains(F.col("host"))).alias("entry"))
-        .join(validity(changes), ["entry", "year"])
+        closed.unionByName(still_open)
         .where(active)
         .groupBy("host", "fetched_at")
         .agg(F.array_sort(F.collect_set("category")).alias("categories"))

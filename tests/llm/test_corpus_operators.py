@@ -294,3 +294,47 @@ def test_captures_are_judged_at_fetch_time(spark):
     table = spark.createDataFrame(captures, "page_id long, url string, fetched_at string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
     got = {r.page_id: list(r.categories) for r in url_lists.judge_captures(table, changes).collect()}
     assert got == {1: [], 2: ["spam"], 3: ["adult", "spam"], 4: ["adult"], 5: [], 6: [], 7: []}
+
+
+def test_entries_in_any_case_and_late_captures(spark):
+    changes = spark.createDataFrame(
+        [("Bad.org", "spam", True, "2020-05-01"), ("bad.org", "spam", False, "2022-02-01"), ("WORSE.org", "adult", True, "2021-01-01")],
+        "entry string, category string, listed boolean, changed_at string",
+    ).withColumn("changed_at", F.to_timestamp("changed_at"))
+    captures = [(1, "http://bad.org", "2021-12-31"), (2, "http://bad.org", "2023-01-01"), (3, "http://worse.org", "2190-01-01")]
+    table = spark.createDataFrame(captures, "page_id long, url string, fetched_at string").withColumn("fetched_at", F.to_timestamp("fetched_at"))
+    got = {r.page_id: list(r.categories) for r in url_lists.judge_captures(table, changes).collect()}
+    assert got == {1: ["spam"], 2: [], 3: ["adult"]}
+
+
+def test_columns_named_like_an_operators_own_stay(spark, scratch_dir):
+    texts = [(i, f"the made up text {i} " * (i % 5 + 1), "en", "ab"[i % 2], i, f"t{i}", i + 0.5, "x", "y") for i in range(60)]
+    names = ["doc_id", "text", "lang", "source", "Size", "target", "n_bytes", "lang_pred", "copies"]
+    docs = spark.createDataFrame(texts, names)
+    own = {tuple(r) for r in docs.collect()}
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == names and {tuple(r) for r in mixed.collect()} <= own and mixed.count() > 60
+    known = language.in_known_language(docs, language.train(docs))
+    assert known.columns == names and {tuple(r) for r in known.collect()} == own
+    path = os.path.join(scratch_dir, "clashing-shards")
+    sharding.write_shards(docs, path, 1000)
+    assert {tuple(r)[:-1] for r in sharding.read_shards(docs, path).collect()} == own
+    with pytest.raises(ValueError, match="rename the column shard"):
+        sharding.write_shards(docs.withColumnRenamed("target", "Shard"), path + "-2")
+    assert mixing.mix(docs.withColumn("size", F.lit(2))).columns[-3:] == ["source_size", "target", "copies"]
+
+
+def test_tokenizers_that_encode_white_space(rows):
+    from tokenizers import Tokenizer
+
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = [r[1] for r in rows[:60]] + [None, "", "two  spaces\n\nand lines"]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(folder, name)
+        with open(path, encoding="utf-8") as definition:
+            ids, starts = token_files.PieceEncoder(definition.read()).encode(pa.array(texts), 1)
+        plain = Tokenizer.from_file(path)
+        for text, a, b in zip(texts, starts[:-1], starts[1:], strict=True):
+            assert ids[a:b].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
