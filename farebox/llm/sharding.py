@@ -37,7 +37,7 @@ def shard(documents: DataFrame, max_bytes: int = SHARD_BYTES, key: str = "doc_id
     key_bits = F.shiftrightunsigned(F.xxhash64(key), 64 - KEY_BITS)
     row_bits = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - (HASH_BITS - KEY_BITS))
     rows = stored(
-        documents.withColumn("place_", F.shiftleft(key_bits, HASH_BITS - KEY_BITS).bitwiseOR(row_bits)), "sharding"
+        documents.withColumn("place_", F.shiftleft(key_bits, HASH_BITS - KEY_BITS).bitwiseOR(row_bits)), "sharding", "zstd"
     )
     pending, dealt = rows, []
     for depth in range(0, HASH_BITS, ROUND_BITS):

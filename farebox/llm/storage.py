@@ -11,16 +11,16 @@ from farebox.session import work_dir
 BROADCAST_BYTES = 64 * 2**20
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet below the session's shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost executor costs
     a repeated task and not the whole chain. The folder stays until the checkpoint folder is
-    cleared, because the returned DataFrame reads it lazily.
+    cleared, because the returned DataFrame reads it lazily. Whole texts take less room with ``zstd``.
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
