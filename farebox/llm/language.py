@@ -2,29 +2,32 @@
 
 Training counts n-grams of one to three characters per language in ``BUCKETS`` hash buckets:
 each task adds up its own texts, Spark adds up the tasks. The log-probability matrix has a fixed
-size per language and goes to every task; texts are scored in numpy by summing its entries.
+size per language and is broadcast in blocks of ``BLOCK_LANGUAGES``; each task goes through the blocks
+for its texts and sums their entries in numpy. Every language in the training texts is learned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox._udf import ship_by_value
-from farebox.llm.storage import set_aside
+from farebox.llm.storage import in_turn, set_aside, stored
 from farebox.llm.text_arrays import grouped
 
 ship_by_value(__name__)
 
 BUCKETS = 2**15
 SIZES = (1, 2, 3)
-# Languages with the most training texts are learned, up to this many; it bounds the matrix.
-MAX_LANGUAGES = 256
+# Languages in one broadcast, 128 KB each.
+BLOCK_LANGUAGES = 256
 UNKNOWN = "und"
 ADDED = ("lang_pred", "lang_score")
 _PAD = " " * max(SIZES)
@@ -32,11 +35,17 @@ _PAD = " " * max(SIZES)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probability[i, b]`` is that of bucket b in languages[i]; ``log_prior`` is by language."""
+    """The stored languages (lang, n_texts, log_probability by bucket as 32-bit floats), and their texts in all."""
 
-    languages: list[str]
-    log_prior: np.ndarray
-    log_probability: np.ndarray
+    learned: DataFrame
+    n_texts: int
+
+    def blocks(self) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """Names, log priors and log probabilities of some languages at a time, in the order of their names."""
+        rows = self.learned.orderBy("lang").toLocalIterator()
+        while held := list(islice(rows, BLOCK_LANGUAGES)):
+            matrix = np.frombuffer(b"".join(r.log_probability for r in held), np.float32).reshape(-1, BUCKETS)
+            yield [r.lang for r in held], np.log(np.array([r.n_texts for r in held]) / self.n_texts), matrix
 
 
 def _buckets(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -69,42 +78,48 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([name] * len(full)), pa.array(full), pa.array(row[full])], names=["lang", "bucket", "n"])
 
 
-def train(documents: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+def _row(group: pa.Table) -> pa.Table:
+    """One language's row of the matrix from its counts; the bucket after the last one counts its texts."""
+    counts = np.zeros(BUCKETS + 1)
+    counts[group.column("bucket").to_numpy()] = group.column("n").to_numpy()
+    ngrams = counts[:-1] + 0.5
+    row = np.log(ngrams / ngrams.sum()).astype(np.float32)
+    return pa.table(
+        {"lang": group.column("lang")[:1], "n_texts": [int(counts[-1])], "log_probability": pa.array([row.tobytes()], pa.binary())}
+    )
+
+
+def train(documents: DataFrame) -> LanguageModel:
     """Learn from the text and lang of all ``documents`` where both are given."""
     labelled = documents.select("text", "lang").where("text is not null and lang is not null")
     counts = labelled.mapInArrow(_count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    learned = counts.where(F.col("bucket") == BUCKETS).orderBy(F.desc("n"), "lang").limit(max_languages).select("lang")
-    table = counts.join(F.broadcast(learned), "lang").toPandas()
-    languages = sorted(table["lang"].unique())
-    matrix = np.zeros((len(languages), BUCKETS + 1))
-    matrix[np.searchsorted(languages, table["lang"]) if len(table) else [], table["bucket"].astype(int)] = table["n"]
-    ngrams = matrix[:, :-1] + 0.5
-    return LanguageModel(
-        languages,
-        np.log(matrix[:, -1:] / max(1, matrix[:, -1].sum())).ravel(),
-        np.log(ngrams / ngrams.sum(axis=1, keepdims=True)).astype(np.float32),
-    )
+    learned = stored(counts.groupBy("lang").applyInArrow(_row, "lang string, n_texts long, log_probability binary"), "languages")
+    return LanguageModel(learned, learned.agg(F.coalesce(F.sum("n_texts"), F.lit(0))).first()[0])
 
 
-def _scorer(model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _scorer(blocks: list[Broadcast]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = LanguageModel(*model.value)
         for batch in grouped(batches):
             texts = batch.column("text").to_pylist()
             buckets, starts = _buckets(texts)
-            totals = np.tile(learned.log_prior, (len(texts), 1))
-            for i, row in enumerate(learned.log_probability):
-                each = sum(row[b] for b in buckets).astype(np.float64)
-                totals[:, i] += np.add.reduceat(each, starts[:-1])
-            known = np.array([bool(learned.languages) and t is not None and any(map(str.isalpha, t)) for t in texts])
-            best = totals.argmax(axis=1) if learned.languages else np.zeros(len(texts), int)
-            if learned.languages:
-                share = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-            else:
-                share = np.zeros(len(texts))
-            predicted = [learned.languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)]
+            predicted = np.full(len(texts), UNKNOWN, object)
+            # The highest total so far, and the sum of all languages' probabilities relative to it.
+            highest, mass = np.full(len(texts), -np.inf), np.zeros(len(texts))
+            for names, log_prior, log_probability in in_turn(blocks):
+                totals = np.tile(log_prior, (len(texts), 1))
+                for i, row in enumerate(log_probability):
+                    each = sum(row[b] for b in buckets).astype(np.float64)
+                    totals[:, i] += np.add.reduceat(each, starts[:-1])
+                best = totals.argmax(axis=1)
+                top = totals[np.arange(len(texts)), best]
+                predicted = np.where(top > highest, np.array(names, object)[best], predicted)
+                now = np.maximum(highest, top)
+                mass = mass * np.exp(highest - now) + np.exp(totals - now[:, None]).sum(axis=1)
+                highest = now
+            known = np.array([bool(blocks) and t is not None and any(map(str.isalpha, t)) for t in texts])
+            share = np.divide(1, mass, out=np.zeros(len(texts)), where=known)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(predicted, pa.string()), pa.array(np.where(known, share, 0.0))],
+                [*batch.columns, pa.array(np.where(known, predicted, UNKNOWN), pa.string()), pa.array(share)],
                 names=[*batch.schema.names, "lang_pred", "lang_score"],
             )
 
@@ -120,8 +135,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     documents = documents.drop(*ADDED)
     schema = documents.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
-    shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_prior, model.log_probability))
-    return documents.mapInArrow(_scorer(shared), schema)
+    blocks = [documents.sparkSession.sparkContext.broadcast(block) for block in model.blocks()]
+    return documents.mapInArrow(_scorer(blocks), schema)
 
 
 def in_known_language(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

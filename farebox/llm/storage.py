@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox._udf import ship_by_value
 from farebox.session import work_dir
 
+ship_by_value(__name__)
+
 # The most bytes of a table that is sent whole to every executor.
 BROADCAST_BYTES = 64 * 2**20
 
@@ -36,3 +42,13 @@ def set_aside(rows: DataFrame, taken: set[str]) -> tuple[DataFrame, list[Column]
     """
     names = {c: f"set_aside_{i}" if c.lower() in taken else c for i, c in enumerate(rows.columns)}
     return rows.withColumnsRenamed(names), [F.col(new).alias(old) for old, new in names.items()]
+
+
+def in_turn(sent: list[Broadcast]) -> Iterator:
+    """In a task, the values of several broadcasts one after the other.
+
+    A worker reads each from its disk and keeps none of them, which ``value`` would do.
+    """
+    for shared in sent:
+        path = getattr(shared, "_path", None)
+        yield shared.value if len(sent) == 1 or path is None else shared.load_from_path(path)
