@@ -253,6 +253,20 @@ def test_language_is_learned(spark, docs, empty):
     assert language.identify(docs, language.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_language_is_learned(spark, monkeypatch):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [(f"l{a}{b}", f"{a}{b}{b}{a} {b}{a}{b} " * 5) for a in letters[:9] for b in letters[9:20]]
+    labelled = spark.createDataFrame(texts * 2, "lang string, text string")
+    model = language.train(labelled)
+    whole = sorted(map(tuple, language.identify(labelled, model).collect()))
+    assert all(lang == found and score > 0.9 for lang, _, found, score in whole)
+    monkeypatch.setattr(language, "BLOCK_LANGUAGES", 7)
+    assert len(list(model.blocks())) == 15
+    parts = sorted(map(tuple, language.identify(labelled, model).collect()))
+    assert [r[:3] for r in parts] == [r[:3] for r in whole]
+    assert [r[3] for r in parts] == pytest.approx([r[3] for r in whole])
+
+
 def test_text_scores(rows, docs, empty):
     train = docs.where("doc_id % 5 != 0")
     model, counts = language_model.train(train)
@@ -270,7 +284,8 @@ def test_text_scores(rows, docs, empty):
 
 
 def test_text_scores_do_not_depend_on_the_filter_blocks(docs, monkeypatch):
-    monkeypatch.setattr(language_model, "SEGMENT_INSERTIONS", 2000)
+    monkeypatch.setattr(language_model, "SEGMENT_TEXT", 2000)
+    monkeypatch.setattr(language_model, "TURN_BYTES", 5000)
     model, counts = language_model.train(docs)
     whole = language_model.score_texts(docs, model, counts).collect()
     monkeypatch.setattr(language_model, "BLOCK_SEGMENTS", model.segments // 3)
