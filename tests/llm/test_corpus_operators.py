@@ -283,6 +283,30 @@ def test_text_scores(rows, docs, empty):
     assert language_model.score_texts(docs, model, counts).count() == len(rows)
 
 
+def test_text_scores_are_near_those_of_a_plain_bigram_model(rows, docs):
+    """Computed with exact look-ups of the counts' steps; the filter answers under 1 % of questions wrongly."""
+
+    def stepped(count):
+        if not count:
+            return 0
+        low = 2 ** (int(np.floor(2 * np.log2(count) + 1e-9)) / 2)
+        least = np.ceil(low - 1e-9)
+        return (least + max(np.floor(low * np.sqrt(2) - 1e-9), least)) / 2
+
+    texts = [[*words(text), None] for _, text, *_ in rows]
+    single, pairs = Counter(x for t in texts for x in t), Counter(p for t in texts for p in zip(["START", *t], t))
+    total, once = sum(single.values()), sum(n == 1 for n in single.values())
+    unseen = once / (total + 1)
+    want = 0
+    for t in texts:
+        for before, x in zip(["START", *t], t):
+            word = max((1 - unseen) * stepped(single[x]) / total, unseen / (len(single) + 1))
+            together, earlier = stepped(pairs[before, x]), stepped(single[None if before == "START" else before])
+            want += np.log10((together + 20 * word) / (max(earlier, together) + 20))
+    got = language_model.score_texts(docs, *language_model.train(docs)).agg(F.sum("score")).first()[0]
+    assert got == pytest.approx(want, rel=0.02)
+
+
 def test_text_scores_do_not_depend_on_the_filter_blocks(docs, monkeypatch):
     monkeypatch.setattr(language_model, "SEGMENT_TEXT", 2000)
     monkeypatch.setattr(language_model, "TURN_BYTES", 5000)
