@@ -79,6 +79,7 @@ def mix(
         .sortWithinPartitions(*order)
         .withColumn("row_no_", F.monotonically_increasing_id()),
         "mixing",
+        "zstd",
     )
     part = F.shiftright("row_no_", 33)
     parts = ordered.groupBy(F.col("source"), part.alias("part_")).agg(

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox._udf import ship_by_value
-from farebox.llm.storage import stored
+from farebox.llm.storage import stored, stored_alone
 from farebox.llm.text_arrays import grouped, mixed, run_hashes, span_hashes, utf8, word_spans
 
 ship_by_value(__name__)
@@ -325,9 +325,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, with the group's smallest id, and all texts without words."""
     number = "near_duplicates_row"
-    numbered = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
-    rows = _grouped_rows(numbered.select(F.col(number).alias("row"), "doc_id", "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
-    chosen = rows.where("component is not null").groupBy("component").agg(first.alias("first")).select(F.col("first.row").alias(number))
-    alone = rows.where("component is null").select(F.col("row").alias(number))
-    return numbered.join(chosen.union(alone), number, "left_semi").drop(number)
+    numbered = stored(documents.withColumn(number, F.monotonically_increasing_id()), "numbered-documents", "zstd")
+
+    def chosen() -> DataFrame:
+        rows = _grouped_rows(numbered.select(F.col(number).alias("row"), "doc_id", "text"))
+        first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+        of_groups = rows.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.row")
+        return of_groups.union(rows.where("component is null").select("row")).withColumnRenamed("row", number)
+
+    return numbered.join(stored_alone(chosen, "chosen-rows"), number, "left_semi").drop(number)

@@ -22,6 +22,7 @@ from farebox.llm import (
     passages,
     repetition,
     sharding,
+    storage,
     token_files,
     url_lists,
 )
@@ -108,6 +109,18 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((str(r.doc_id), (r.text or "-")[0]) for r in kept) == [("1", "a"), ("3", "-"), ("3", "-"), ("4", "c"), ("None", "b")]
 
 
+def test_only_the_result_stays_stored(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(storage, "work_dir", lambda _spark, label: str(tmp_path / label))
+
+    def evens():
+        numbers = storage.stored(spark.range(10), "numbers")
+        return storage.stored(numbers.where("id % 2 = 0"), "halves")
+
+    result = storage.stored_alone(evens, "result")
+    assert sorted(r.id for r in result.collect()) == [0, 2, 4, 6, 8]
+    assert os.listdir(tmp_path) == ["result"]
+
+
 def test_every_pair_in_a_large_bucket_is_found(spark):
     # Made-up texts: all share a core but only the two of a pair are similar enough.
     core = " ".join(f"core{k}" for k in range(100))
