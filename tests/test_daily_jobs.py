@@ -6,11 +6,14 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from farebox import cli
 from farebox.operators.quality import filled_columns
+from farebox.operators.reports import daily_trip_trend
 from farebox.plans import daily_flow, load
+from farebox.plans.outputs import refresh_dashboard
 from farebox.schema import EXPECTED_HEADER, TRIP_COLUMNS, TRIP_SCHEMA
 from farebox.sinks import load_tables, switching, writers
 from farebox.streaming import incremental
@@ -168,3 +171,51 @@ def test_clean_table_leaves_out_copies_and_malformed_rows(spark, place):
     clean = sorted((r.payment_type, r.payment_label, r.rate_label) for r in spark.table(table + "_clean").collect())
     assert [c[0] for c in clean] == [1, 2, 9] and clean[0][1:] == ("Credit Card", "Standard rate") and clean[2][1] is None
     assert spark.table(table + "_bad").count() == 1
+
+
+def test_trend_refresh_asks_the_catalog_no_more_often_with_more_loads(spark, place, monkeypatch):
+    root, out, table = place
+    asked, sql = [], SparkSession.sql
+    monkeypatch.setattr(SparkSession, "sql", lambda self, text, *args, **options: asked.append(text) or sql(self, text, *args, **options))
+
+    def queries_of_refresh() -> int:
+        asked.clear()
+        incremental.refresh_daily_trend(spark, table, out + "/report", out + "/counts")
+        return len(asked)
+
+    load.load_trips(spark, root, out + "/p", table)
+    first = queries_of_refresh()
+    for _ in range(3):
+        load.load_trips(spark, root, out + "/p", table)
+    assert queries_of_refresh() == first
+    trips = daily_trip_trend(spark.table(table))
+    assert sorted(map(tuple, incremental.read_daily_report(spark, out + "/report").collect())) == sorted(map(tuple, trips.collect()))
+
+
+def test_noting_a_run_takes_no_spark_job(spark, place):
+    root, out, table = place
+    spark.sparkContext.setJobGroup(table, "notes")
+    try:
+        incremental._note(spark, out + "/c", "run-1", "1", None, 0, 0)
+        incremental._note(spark, out + "/c", "run-1", "1", None, 0, 0)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(table)) == 0
+    assert [tuple(r) for r in incremental.run_history(spark, root, out + "/c").collect()] == [("1", 0, 0, 0)]
+
+
+def test_dashboard_reads_the_trip_table_once(spark, place):
+    root, out, table = place
+    load.load_trips(spark, root, out + "/p", table)
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    trips = spark.table(table)
+    names = {report: f"{table}_{report}" for report in ("payment", "day", "hour")}
+    refresh_dashboard(trips.mapInArrow(count, trips.schema), names)
+    assert read.value == trips.count()
+    assert spark.table(names["payment"]).agg({"trips": "sum"}).first()[0] == trips.count()
