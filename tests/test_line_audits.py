@@ -7,7 +7,9 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from farebox.operators.loading import fields_by_header, with_fields
 from farebox.plans import line_audits as la
 from tests import brute
 from tests.oracle import assert_same, duck
@@ -128,3 +130,11 @@ def test_sql_statements(spark, folder):
     assert_same(la.cast_int_or_null(spark, folder), con, la.CAST_INT_OR_NULL_SQL)
     assert_same(la.cast_double_or_null(spark, folder), con, la.CAST_DOUBLE_OR_NULL_SQL)
     assert_same(la.repeated_line_audit(spark, folder), con, la.REPEATED_LINE_AUDIT_SQL)
+
+
+def test_only_headers_are_compared_with_the_column_order(spark):
+    lines = with_fields(spark.range(1, 9).select(F.lit("a.csv").alias("file_path"), "id", F.concat_ws(",", "id", "id").alias("line")))
+    ordered = fields_by_header(lines.where("id > 1"), lines.where("id = 1").select("file_path", "fields"))
+    filters = [step for step in ordered._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Filter" in step]
+    assert any("array_position" in step for step in filters)
+    assert not any("array_position" in step and "(id#" in step for step in filters)
