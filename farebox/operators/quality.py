@@ -2,7 +2,7 @@
 
 The load keeps every line with enough fields and checks nothing else, so the
 table carries repeated rows, unparseable times, impossible trips and totals
-that do not add up. These operators measure that, each in one scan:
+that do not add up. These operators measure that, each reading a column once:
 
 * ``column_profile``: NULLs, empty text, NaN and distinct values per column;
 * ``fare_reconciliation``: totals that differ from the sum of their parts;
@@ -17,6 +17,8 @@ costs one partial row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,37 +40,32 @@ def _stack(pairs: list[tuple[str, Column]], key: str, value: str) -> Column:
     )
 
 
+def _profile_of(trips: DataFrame, column: T.StructField) -> DataFrame:
+    """The row of ``column_profile`` for one column."""
+    value = F.col("value")
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+
+    never = F.lit(False)
+    values = trips.groupBy(F.col(column.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        rows(value.isNull()).alias("nulls"),
+        rows(value == "" if isinstance(column.dataType, T.StringType) else never).alias("empty_texts"),
+        rows(F.isnan(value) if isinstance(column.dataType, T.DoubleType) else never).alias("nans"),
+        F.count("value").alias("distinct_values"),
+    ).select(F.lit(column.name).alias("column_name"), "*")
+
+
 def column_profile(trips: DataFrame) -> DataFrame:
     """Per column: ``nulls``, ``empty_texts``, ``nans`` and ``distinct_values``.
 
-    Each row is unpivoted into one (column, value) pair per column, with the
-    value kept in a slot of its own type, and grouped by pair: Spark's grouping
-    treats all NaN as one value and compares text exactly. Repeated values are
-    merged inside each task before the shuffle. An empty table has a row of zeros per column.
+    Each column is read and grouped by itself, so a task holds the distinct values of one column at a
+    time, in their own type: Spark's grouping treats all NaN as one value and compares text exactly.
+    Repeated values are merged inside each task before the shuffle. An empty table has a row of zeros
+    per column.
     """
-    slots = []
-    for f in TRIP_SCHEMA.fields:
-        c = F.col(f.name)
-        slots.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                (c if isinstance(f.dataType, T.LongType) else F.lit(None).cast("bigint")).alias("l"),
-                (c if isinstance(f.dataType, T.DoubleType) else F.lit(None).cast("double")).alias("d"),
-                (c if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")).alias("s"),
-                c.isNull().alias("is_null"),
-            )
-        )
-    pairs = trips.select(F.inline(F.array(*slots)))
-    values = pairs.groupBy("column_name", "is_null", "l", "d", "s").agg(F.count(F.lit(1)).alias("n"))
-    names = trips.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in TRIP_COLUMNS])).alias("column_name"))
-    values = values.unionByName(names.select("column_name", F.lit(True).alias("is_null"), F.lit(0).alias("n")), allowMissingColumns=True)
-    profile = values.groupBy("column_name").agg(
-        F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(F.col("s") == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty_texts"),
-        F.sum(F.when(F.isnan("d"), F.col("n")).otherwise(0)).cast("bigint").alias("nans"),
-        F.count_if(~F.col("is_null")).cast("bigint").alias("distinct_values"),
-    )
-    return profile
+    return reduce(DataFrame.unionAll, [_profile_of(trips, column) for column in TRIP_SCHEMA.fields])
 
 
 def fare_reconciliation(trips: DataFrame, tolerance: float = MISMATCH_TOLERANCE) -> DataFrame:

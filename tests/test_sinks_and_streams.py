@@ -256,3 +256,16 @@ def test_month_partitioned_copy_matches_sql(spark, folder):
         outputs.write_partitioned_by_pickup_month(spark, folder), duck(folder),
         outputs.WRITE_PARTITIONED_BY_PICKUP_MONTH_SQL,
     )
+
+
+def test_column_profile_groups_one_column_at_a_time(spark, tmp_path):
+    nan = float("nan")
+    texts = {"tpep_pickup_datetime": "", "store_and_fwd_flag": "N"}
+    row = [texts.get(f.name, "x") if f.dataType.typeName() == "string" else nan if f.dataType.typeName() == "double" else 1 for f in TRIP_SCHEMA]
+    spark.createDataFrame([row, row, [None] * len(row)], TRIP_SCHEMA).write.parquet(str(tmp_path / "trips"))
+    profile = column_profile(spark.read.schema(TRIP_SCHEMA).parquet(str(tmp_path / "trips")))
+    scans = [line for line in profile._jdf.queryExecution().executedPlan().toString().split("\n") if "ReadSchema" in line]
+    assert len(scans) == len(row) and not any("," in scan.split("ReadSchema:")[1] for scan in scans)
+    found = {r.column_name: tuple(r)[1:] for r in profile.collect()}
+    assert found["VendorID"] == (1, 0, 0, 1) and found["fare_amount"] == (1, 0, 2, 1)
+    assert found["tpep_pickup_datetime"] == (1, 2, 0, 1) and found["store_and_fwd_flag"] == (1, 0, 0, 1)
