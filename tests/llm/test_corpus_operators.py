@@ -130,6 +130,24 @@ def test_every_pair_in_a_large_bucket_is_found(spark):
     assert {r.doc_id: r.component_id for r in found} == {d: d - d % 2 for d, _ in texts}
 
 
+def test_members_of_a_buckets_largest_group_are_no_hubs(spark, monkeypatch):
+    # Made-up texts: many near copies, and others that share a core with them but are not similar enough.
+    core = " ".join(f"core{k}" for k in range(100))
+    copies = [(k, f"{core} copy{k}") for k in range(200)]
+    others = [(k, f"{core} " + " ".join(f"other{k}-{j}" for j in range(40))) for k in range(200, 212)]
+    turns, confirmed = [], near_duplicates.confirmed
+
+    def counted(pairs, texts):
+        turns.append(pairs.count())
+        return confirmed(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(copies + others, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: 0 if k < 200 else k for k in range(212)}
+    # One turn that forms the group, and one that compares the others with all; no more.
+    assert len(turns) <= 2
+
+
 def test_shared_keys_are_found_across_batches():
     draw = np.random.default_rng(4)
     for _ in range(40):
