@@ -109,6 +109,17 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((str(r.doc_id), (r.text or "-")[0]) for r in kept) == [("1", "a"), ("3", "-"), ("3", "-"), ("4", "c"), ("None", "b")]
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = near_duplicates.without_near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "a b c"), (3, "d")], "doc_id long, text string"))
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_only_the_result_stays_stored(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(storage, "work_dir", lambda _spark, label: str(tmp_path / label))
 
