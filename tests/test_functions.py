@@ -184,6 +184,12 @@ def test_only_one_carriage_return_is_removed(spark):
     assert spark.createDataFrame([("a\r\r",)], "t string").select(strip_cr(F.col("t"))).first()[0] == "a\r"
 
 
+def test_bytes_that_are_no_text_are_replaced_with_and_without_a_carriage_return(spark):
+    # Made-up bytes, not UTF-8.
+    rows = spark.createDataFrame([(bytearray(b"a\xff"),), (bytearray(b"a\xff\r"),)], "b binary")
+    assert [r[0] for r in rows.select(strip_cr(F.col("b").cast("string"))).collect()] == ["a\ufffd", "a\ufffd"]
+
+
 def test_revenue_keeps_amounts_beyond_the_decimal_type(spark):
     amounts = spark.createDataFrame([(1e30,), (2.5,), (float("inf"),), (None,)], "total_amount double")
     assert amounts.agg(revenue()).first()[0] == 1e30 + 2.5

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 import math
 import os
+import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox import cli
+from farebox.functions import double_or_null, int_or_null
 from farebox.operators.reports import daily_trip_trend
 from farebox.plans import load
 from farebox.schema import EXPECTED_HEADER, TRIP_COLUMNS
@@ -395,6 +398,26 @@ def test_incremental_load_stopped_midway_and_restarted(spark, folder, scratch_di
         load.is_kept()))).count() == 0
 
 
+def test_generated_code_of_a_load_is_small_enough_to_be_compiled(spark, folder, capsys):
+    root, _ = folder
+    split = load.split_data_lines(load.landing_lines(spark, root))
+    load.project_trips(split.where(load.is_kept())).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java only interprets methods of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
+
+
+def test_numbers_of_plain_lines_follow_the_rules_for_single_numbers(spark):
+    texts = ["".join(chars) for n in range(4) for chars in itertools.product("07.: ,YN+-", repeat=n)]
+    # Made-up lines that hold the same text in every field.
+    lines = spark.createDataFrame([([text] * 19,) for text in texts], "fields array<string>")
+    trips = load.project_trips(lines).select("store_and_fwd_flag", "VendorID", "total_amount")
+    text = F.col("store_and_fwd_flag")
+    wrong = ~F.col("VendorID").eqNullSafe(int_or_null(text)) | ~F.col("total_amount").eqNullSafe(double_or_null(text))
+    assert trips.count() == len(texts)
+    assert trips.where(wrong).isEmpty()
+
+
 def test_load_from_an_input_glob(spark, folder, scratch_dir):
     root, files = folder
     good, _ = _expected({k: v for k, v in files.items() if k.startswith("landing/") and k.count("/") == 1
